@@ -155,8 +155,10 @@ def series_catalog(clean: DataFrame, candles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_bars"), F.count_distinct("day").alias("n_days"),
         F.min("day").alias("first_day"), F.max("day").alias("last_day"),
     )
-    spellings = candles.groupBy(normal_symbol(F.col("symbol")).alias("symbol"), "bar_interval").agg(
-        F.array_join(F.array_sort(F.collect_set("symbol")), ",").alias("spellings"))
+    spellings = candles.select(
+        normal_symbol(F.col("symbol")).alias("__key"), "bar_interval", F.col("symbol").alias("__raw")
+    ).groupBy(F.col("__key").alias("symbol"), "bar_interval").agg(
+        F.array_join(F.array_sort(F.collect_set("__raw")), ",").alias("spellings"))
     return stats.join(spellings, SERIES_KEYS, "left").select(
         *SERIES_KEYS, "first_open_time", "last_open_time", "n_bars", "n_days", "first_day", "last_day",
         (F.datediff("last_day", "first_day") + 1 - F.col("n_days")).cast("bigint").alias("missing_days"),

@@ -73,7 +73,8 @@ def decode_frames(frames: DataFrame) -> DataFrame:
 def closed_frames(frames: DataFrame) -> DataFrame:
     """Frames whose ``k`` object has ``x`` true, unchanged; repeated texts stay."""
     parsed = parse_frames(frames)
-    return parsed.where(F.col("__k").isNotNull() & _closed(F.col("__k"))).select(*frames.columns)
+    return parsed.where(F.col("__k").isNotNull() & _closed(F.col("__k"))).select(
+        "ingest_seq", "received_at", "value")
 
 
 def closed_candles(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
