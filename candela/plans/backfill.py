@@ -139,7 +139,7 @@ def scan_day(fetch: Fetch, symbol: str, interval: str, day_start: int, step: int
                 time.sleep(pause)
         if status != 200:
             return rows, "failed"
-        bars = json.loads(body)
+        bars = json.loads(body) if body is not None else []
         if not bars:
             return rows, "empty" if page_no == 1 else "complete"
         last = int(bars[-1][0])

@@ -26,7 +26,8 @@ def decode_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     nothing is filtered or deduplicated. ``keep`` adds page columns.
     """
     keep = keep or []
-    ok = pages.where(F.col("http_status") == 200)
+    # A null body carries no rows; any non-null body must be an array of rows.
+    ok = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     parsed = ok.withColumn("__rows", F.from_json("body", PAGE_ROWS, {"mode": "FAILFAST"}))
     strict = F.when(
         F.col("__rows").isNull(),
