@@ -482,3 +482,80 @@ def job_daily_cycle(spark, data_dir):
 
 __all__ = [name for name in dir() if not name.startswith("_")]
 CANDLES = CANDLE_SCHEMA
+
+
+# ----------------------------------------------------------------------------
+# Streams. Each plan streams the landed frames table to the end (trigger
+# availableNow) and returns the final state.
+
+
+def _stream_upsert(spark, data_dir, with_features: bool = False):
+    from candela.streaming.ingest import frame_stream
+    from candela.streaming.upsert import DayUpsert, initialize_raw_table, start_upsert
+
+    t = _t(spark, data_dir)
+    work = new_work_dir(spark, "stream-upsert")
+    raw_root, touched_root = f"{work}/raw", f"{work}/touched"
+    feature_root = f"{work}/features" if with_features else None
+    initialize_raw_table(t.candles, raw_root)
+    handler = DayUpsert(spark, raw_root, touched_root, feature_root)
+    frames = frame_stream(spark, f"{data_dir.rstrip('/')}/kline_frames.parquet")
+    start_upsert(frames, handler, f"{work}/checkpoint").awaitTermination()
+    return raw_root, touched_root, feature_root
+
+
+def stream_closed_candles(spark, data_dir):
+    from candela.streaming.ingest import closed_candle_stream, frame_stream, read_emitted
+
+    work = new_work_dir(spark, "stream-candles")
+    frames = frame_stream(spark, f"{data_dir.rstrip('/')}/kline_frames.parquet")
+    closed_candle_stream(frames, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return read_emitted(spark, f"{work}/out").select(*fr.STREAM_CANDLE_COLUMNS)
+
+
+def stream_upsert(spark, data_dir):
+    from candela.streaming.upsert import touched_rows
+
+    raw_root, touched_root, _ = _stream_upsert(spark, data_dir)
+    return touched_rows(spark, raw_root, touched_root).drop("ingest_seq")
+
+
+def stream_day_completeness(spark, data_dir):
+    from candela.functions.intervals import bars_per_day
+    from candela.streaming.upsert import touched_rows
+
+    raw_root, touched_root, _ = _stream_upsert(spark, data_dir)
+    rows = touched_rows(spark, raw_root, touched_root)
+    per_day = rows.groupBy("symbol", "bar_interval", "day").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("ingest_seq").alias("n_stream"))
+    expected = bars_per_day(F.col("bar_interval"))
+    ratio = F.try_divide(F.col("n_rows").cast("double"), expected)
+    return per_day.select(
+        "symbol", "bar_interval", "day", "n_rows", expected.alias("expected"), ratio.alias("ratio"),
+        F.when(ratio >= quality.COMPLETE_RATIO, "ok").otherwise("incomplete").alias("status"),
+        "n_stream", (F.col("n_rows") - F.col("n_stream")).alias("n_stored"),
+    )
+
+
+def stream_late_upsert(spark, data_dir):
+    from candela.streaming.upsert import touched_rows
+
+    t = _t(spark, data_dir)
+    raw_root, touched_root, _ = _stream_upsert(spark, data_dir)
+    frames = _stream_candles(t, keep=["received_at"]).withColumn(
+        "late", fr.lateness_ms(F.col("received_at"), F.col("close_time")) > fr.LATE_MS)
+    late_keys = frames.where("late").select(*KEY).distinct()
+    final = touched_rows(spark, raw_root, touched_root).join(late_keys, KEY, "left_semi")
+    winners = frames.select(F.col("ingest_seq").alias("won_seq"), F.col("late").alias("winner_late"))
+    return final.withColumnRenamed("ingest_seq", "won_seq").join(winners, "won_seq", "left").select(
+        *KEY, "day", "open", "high", "low", "close", "volume", "num_trades", "won_seq",
+        F.coalesce("winner_late", F.lit(False)).alias("winner_late"))
+
+
+def stream_feature_update(spark, data_dir):
+    _raw, _touched, feature_root = _stream_upsert(spark, data_dir, with_features=True)
+    from candela.schema import FEATURE_TABLE_COLUMNS as cols
+    from pyspark.sql import types as T
+
+    schema = T.StructType(list(CANDLE_SCHEMA.fields) + [T.StructField(c, T.DoubleType()) for c in cols[15:]])
+    return read_days(spark, feature_root, schema).select(*cols)
