@@ -28,20 +28,23 @@ def clean_series(candles: DataFrame) -> DataFrame:
     stored label is ignored). Among differing versions of a bar the greatest
     row wins, comparing the twelve fields after open_time in order, nulls
     lowest; exact repeats collapse.
+
+    Rows are shuffled once, by (symbol, bar_interval, day), and deduplicated
+    within that partitioning. A day bounds every partition group even for a
+    series holding a large share of the data, and the series layout that
+    numbers rows per (series, day) reuses this partitioning instead of
+    shuffling again. Repeated keys are rare, so little is lost by not
+    combining them before the shuffle.
     """
     rest = [c for c in CANDLE_FIELDS if c != "open_time"]
-    best = (
-        candles.select(
-            normal_symbol(F.col("symbol")).alias("symbol"), "bar_interval", "open_time",
-            F.struct(*rest).alias("v"),
-        )
-        .groupBy(*BAR_KEY)
-        .agg(F.max("v").alias("v"))
-    )
+    keyed = candles.select(
+        normal_symbol(F.col("symbol")).alias("symbol"), "bar_interval",
+        utc_day(F.col("open_time")).alias("day"), "open_time", F.struct(*rest).alias("v"),
+    ).repartition("symbol", "bar_interval", "day")
+    best = keyed.groupBy("symbol", "bar_interval", "day", "open_time").agg(F.max("v").alias("v"))
     return best.select(
-        "open_time", *[F.col("v")[c].alias(c) for c in rest], "symbol", "bar_interval",
-        utc_day(F.col("open_time")).alias("day"),
-    ).select(*CANDLE_COLUMNS)
+        "open_time", *[F.col("v")[c].alias(c) for c in rest], "symbol", "bar_interval", "day",
+    )
 
 
 def keep_last(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:

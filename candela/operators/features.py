@@ -395,6 +395,9 @@ def run_fused(df: DataFrame, plan: FusedPlan, layout: Layout) -> DataFrame:
     if not layout.scan:
         return grouped.applyInPandas(_one(_final_fn(kernel, layout.order_col, produced)), out_schema)
 
+    # Series that fit in one block start from an undefined state and need no scan.
+    multi = rows.where(F.col("series_rows") > layout.block_rows) if "series_rows" in rows.columns else rows
+    grouped_multi = multi.groupBy(*group_cols)
     key_fields = [rows.schema[c] for c in group_cols]
     summary_schema = T.StructType(key_fields + _SUMMARY_FIELDS)
     state_schema = T.StructType(key_fields + _STATE_FIELDS)
@@ -403,9 +406,9 @@ def run_fused(df: DataFrame, plan: FusedPlan, layout: Layout) -> DataFrame:
     for level in range(1, kernel.depth() + 1):
         fn = _summary_fn(kernel, level, group_cols, layout.order_col)
         if states is None:
-            summaries = grouped.applyInPandas(_one(fn), summary_schema)
+            summaries = grouped_multi.applyInPandas(_one(fn), summary_schema)
         else:
-            summaries = grouped.cogroup(states.groupBy(*group_cols)).applyInPandas(_two(fn), summary_schema)
+            summaries = grouped_multi.cogroup(states.groupBy(*group_cols)).applyInPandas(_two(fn), summary_schema)
         scanned = summaries.groupBy(*series_cols, "name").applyInPandas(
             _scan_fn(kernel.alphas(), series_cols), state_schema)
         states = scanned if states is None else states.unionByName(scanned)
@@ -491,6 +494,7 @@ class FeaturePipeline:
         return work.select(*original, *[n for n in self.output_names() if n not in original])
 
 
+
 def default_features() -> list[Feature]:
     """The production set: SMA and EMA at 5, 10, 20, 50, 200; momentum at 20, 50, 100, 200;
     MACD 12/26; DMI with window 11."""

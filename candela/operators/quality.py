@@ -169,7 +169,7 @@ def series_catalog(clean: DataFrame, candles: DataFrame) -> DataFrame:
 def ordered_bars(clean: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Per series: 1-based bar number, previous open time and bars skipped before each bar."""
     layout = Layout.whole_series(block_rows=block_rows) if block_rows else Layout.whole_series()
-    numbered = number_rows(clean.select(*SERIES_KEYS, "open_time"))
+    numbered = number_rows(clean.select(*SERIES_KEYS, "day", "open_time"))
     blocks = explode_blocks(numbered, layout.block_rows, 1)
     prev = F.lag("open_time", 1).over(layout.window())
     gap = (F.col("open_time") - F.col("prev_open_time")) / step_ms(F.col("bar_interval")) - 1

@@ -31,30 +31,35 @@ def number_rows(
     df: DataFrame,
     keys: list[str] | None = None,
     order_col: str = "open_time",
-    chunk: Column | None = None,
+    chunk: str | None = None,
     out: str = "rn",
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in its series by ``order_col``.
 
-    ``order_col`` must be unique within a series. ``chunk`` groups rows into
-    bounded, ordered pieces; by default the UTC day of an epoch-ms ``order_col``.
+    ``order_col`` must be unique within a series. ``chunk`` names a column that
+    cuts a series into bounded pieces ordered like ``order_col``: by default
+    ``day`` when present (the UTC day of an epoch-ms ``order_col``). Also adds
+    ``series_rows``, the length of the row's series.
     """
     keys = list(keys or SERIES_KEYS)
-    chunk_col = "__chunk"
-    if chunk is None:
-        chunk = F.floor(F.col(order_col) / F.lit(DAY_MS))
-    with_chunk = df.withColumn(chunk_col, chunk)
+    added = chunk is None and "day" not in df.columns
+    chunk_col = chunk or ("day" if not added else "__chunk")
+    with_chunk = df.withColumn(chunk_col, F.floor(F.col(order_col) / F.lit(DAY_MS))) if added else df
     counts = with_chunk.groupBy(*keys, chunk_col).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
+    series = Window.partitionBy(*keys)
+    before = series.orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *keys, chunk_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+        *keys, chunk_col, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
+        F.sum("__n").over(series).alias("series_rows"),
     )
     within = Window.partitionBy(*keys, chunk_col).orderBy(order_col)
-    return (
+    numbered = (
         with_chunk.join(offsets, [*keys, chunk_col])
         .withColumn(out, F.col("__offset") + F.row_number().over(within))
-        .drop("__offset", chunk_col)
+        .drop("__offset")
+        .select(*with_chunk.columns, out, "series_rows")
     )
+    return numbered.drop("__chunk") if added else numbered
 
 
 def explode_blocks(df: DataFrame, block_rows: int, halo: int, rn: str = "rn") -> DataFrame:
