@@ -491,14 +491,13 @@ CANDLES = CANDLE_SCHEMA
 
 def _stream_upsert(spark, data_dir, with_features: bool = False):
     from candela.streaming.ingest import frame_stream
-    from candela.streaming.upsert import DayUpsert, initialize_raw_table, start_upsert
+    from candela.streaming.upsert import DayUpsert, start_upsert, stored_base
 
     t = _t(spark, data_dir)
     work = new_work_dir(spark, "stream-upsert")
     raw_root, touched_root = f"{work}/raw", f"{work}/touched"
     feature_root = f"{work}/features" if with_features else None
-    initialize_raw_table(t.candles, raw_root)
-    handler = DayUpsert(spark, raw_root, touched_root, feature_root)
+    handler = DayUpsert(spark, raw_root, touched_root, stored_base(t.candles), feature_root)
     frames = frame_stream(spark, f"{data_dir.rstrip('/')}/kline_frames.parquet")
     start_upsert(frames, handler, f"{work}/checkpoint").awaitTermination()
     return raw_root, touched_root, feature_root

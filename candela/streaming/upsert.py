@@ -19,6 +19,11 @@ There is no watermark: a late or corrected candle replaces the stored row of
 an old day. With ``feature_root`` set, every batch also recomputes the
 feature partitions of the touched days and of the later touched days whose
 warm-up reads them.
+
+The upsert runs in place (``base`` None: the raw table holds every day) or
+over a ``base`` table it never writes: a day's stored rows then come from the
+raw table once a batch has touched it, and from ``base`` before. Nothing is
+copied up front, however large ``base`` is.
 """
 
 from __future__ import annotations
@@ -69,25 +74,42 @@ def _exists(spark: SparkSession, path: str) -> bool:
 class DayUpsert:
     """``foreachBatch`` handler of the upsert (and, optionally, the feature follow-up)."""
 
-    def __init__(self, spark: SparkSession, raw_root: str, touched_root: str,
+    def __init__(self, spark: SparkSession, raw_root: str, touched_root: str, base: DataFrame | None = None,
                  feature_root: str | None = None, max_window: int = DEFAULT_MAX_WINDOW):
         shared_dir(spark)
         self.spark = spark
         self.raw_root = raw_root
         self.touched_root = touched_root
+        self.base = base.select(*RAW_COLUMNS) if base is not None else None
         self.feature_root = feature_root
         self.max_window = max_window
 
-    def __call__(self, frames: DataFrame, batch_id: int) -> None:
+    def _stored(self, touched: DataFrame) -> DataFrame:
         spark = self.spark
+        written = read_raw(spark, self.raw_root) if _exists(spark, self.raw_root) else \
+            spark.createDataFrame([], RAW_SCHEMA)
+        if self.base is None:
+            return written.join(touched, PARTITION_KEYS, "left_semi")
+        before = read_touched(spark, self.touched_root) if _exists(spark, self.touched_root) else \
+            spark.createDataFrame([], TOUCHED_SCHEMA)
+        again = touched.join(before, PARTITION_KEYS, "left_semi")
+        fresh = touched.join(before, PARTITION_KEYS, "left_anti")
+        return written.join(again, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS).unionByName(
+            self.base.join(fresh, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS))
+
+    def raw_view(self) -> DataFrame:
+        """Every day as the upsert sees it: written days from the raw table, the rest from ``base``."""
+        written = read_raw(self.spark, self.raw_root)
+        if self.base is None:
+            return written
+        touched = read_touched(self.spark, self.touched_root)
+        return written.unionByName(self.base.join(touched, PARTITION_KEYS, "left_anti").select(*RAW_COLUMNS))
+
+    def __call__(self, frames: DataFrame, batch_id: int) -> None:
         candles = closed_candles(frames)
         latest = keep_last(candles.select(*RAW_COLUMNS), BAR_KEY, ["ingest_seq"]).checkpoint()
-        touched = latest.select(*PARTITION_KEYS).distinct()
-        if _exists(spark, self.raw_root):
-            stored = read_raw(spark, self.raw_root).join(touched, PARTITION_KEYS, "left_semi")
-        else:
-            stored = spark.createDataFrame([], RAW_SCHEMA)
-        merged = merge_rows(stored, latest).checkpoint()
+        touched = latest.select(*PARTITION_KEYS).distinct().checkpoint()
+        merged = merge_rows(self._stored(touched), latest).checkpoint()
         write_days(merged, self.raw_root)
         touched.write.mode("overwrite").parquet(f"{self.touched_root}/batch={batch_id}")
         if self.feature_root:
@@ -96,16 +118,20 @@ class DayUpsert:
     def _refresh_features(self, batch_touched: DataFrame) -> None:
         from candela.plans.feature_jobs import target_features, write_features
 
-        spark = self.spark
-        all_touched = read_touched(spark, self.touched_root)
+        all_touched = read_touched(self.spark, self.touched_root)
         n = lookback_days(F.col("bar_interval"), self.max_window)
         affected = batch_touched.select(
             "symbol", "bar_interval", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), n))).alias("day"))
         targets = all_touched.join(affected.distinct(), PARTITION_KEYS, "left_semi")
-        raw = read_raw(spark, self.raw_root).drop("ingest_seq")
+        raw = self.raw_view().drop("ingest_seq")
         write_features(target_features(raw, targets, max_window=self.max_window), self.feature_root)
 
 
+def stored_base(candles: DataFrame) -> DataFrame:
+    """Stored candles as an upsert base: clean, one row per bar, ``ingest_seq`` null."""
+    return clean_series(candles).withColumn("ingest_seq", F.lit(None).cast("bigint")).select(*RAW_COLUMNS)
+
+
 def read_touched(spark: SparkSession, touched_root: str) -> DataFrame:
     """Distinct (symbol, bar_interval, day) touched by any batch so far."""
     return spark.read.schema(TOUCHED_SCHEMA).parquet(touched_root).select(*PARTITION_KEYS).distinct()

@@ -87,3 +87,14 @@ def test_refresh_equals_catchup_for_the_same_day(spark, data_dir, clean_pdf):
     rebuilt = named.job_feature_rebuild(spark, data_dir).toPandas()
     same_day = rebuilt[pd.to_datetime(rebuilt["day"]) == y].reset_index(drop=True)
     assert_same_rows(same_day, exp)
+
+
+def test_stream_feature_update_follows_the_upserted_days(spark, data_dir, clean_pdf):
+    upserted = duck(data_dir).execute(reference_sql("stream_upsert")).df()
+    touched = upserted[["symbol", "bar_interval", "day"]].drop_duplicates()
+    keys = set(touched.itertuples(index=False, name=None))
+    untouched = clean_pdf[[k not in keys for k in
+                           clean_pdf[["symbol", "bar_interval", "day"]].itertuples(index=False, name=None)]]
+    raw_after = pd.concat([upserted, untouched], ignore_index=True)
+    exp = _job(raw_after, list(touched.itertuples(index=False, name=None)))
+    assert_same_rows(named.stream_feature_update(spark, data_dir).toPandas(), exp)
