@@ -82,10 +82,13 @@ def day_completeness(bars: DataFrame) -> DataFrame:
 def run_backfill(spark: SparkSession, plan: DataFrame, pages: DataFrame, as_of: dt.datetime,
                  raw_roots: dict[str, str]) -> BackfillResult:
     """Fetch the planned days from ``pages`` and write them under ``raw_roots[file_type]``."""
+    from candela.session import shared_dir
+    shared_dir(spark)
     as_of_ms = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     responses = target_responses(plan, pages)
     failed = failed_days(responses)
-    bars = fetched_bars(responses, as_of_ms).join(plan.select(*DAY_KEYS, "file_type"), DAY_KEYS)
+    # Decoded once and kept in the shared folder: each format's write reads it.
+    bars = fetched_bars(responses, as_of_ms).join(plan.select(*DAY_KEYS, "file_type"), DAY_KEYS).checkpoint()
     for fmt, root in raw_roots.items():
         write_days(bars.where(F.col("file_type") == fmt).select(*CANDLE_COLUMNS), root, fmt)
     written = None

@@ -35,8 +35,15 @@ def _typed(kline: Column, field: str) -> Column:
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``__outer`` and ``__k`` string maps to landed frames."""
-    return frames.withColumn("__outer", _outer(F.col("value"))).withColumn("__k", _kline(F.col("__outer")))
+    """Add ``__outer`` and ``__k`` string maps to landed frames.
+
+    Each parse goes through a one-row ``inline`` generator. The optimizer
+    would otherwise substitute the parse into every filter and column that
+    reads it, parsing the same text many times; a generator's output is
+    computed once per row.
+    """
+    outer = frames.select("*", F.inline(F.array(F.struct(_outer(F.col("value")).alias("__outer")))))
+    return outer.select("*", F.inline(F.array(F.struct(_kline(F.col("__outer")).alias("__k")))))
 
 
 def _complete(k: Column) -> Column:
