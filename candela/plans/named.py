@@ -467,16 +467,33 @@ def backfill_restart(spark, data_dir):
 
 
 def job_daily_cycle(spark, data_dir):
-    """Backfill, then feature catch-up and refresh; one row per written day and step."""
+    """Backfill at 00:00, then feature catch-up and refresh at 00:05; one row per written day and step.
+
+    The feature steps see the raw table as the backfill left it: backfilled
+    days replace their stored rows, and newly written Parquet days become
+    catch-up targets since they have no feature partition yet.
+    """
     t = _t(spark, data_dir)
-    raw = _backfill(spark, data_dir).written
-    catch = _catchup_rows(t)
-    refresh = _refresh_rows(t)
+    written = _backfill(spark, data_dir).written
+    replaced = written.select(*tg.DAY_KEYS).distinct()
+    # The raw view and the targets feed several steps; they are computed once and kept in the
+    # shared folder, which also cuts the lineage back to the backfill.
+    clean = _clean_series(t.candles).join(replaced, tg.DAY_KEYS, "left_anti").select(*written.columns) \
+        .unionByName(_clean_series(written)).checkpoint()
+    plan = tg.fetch_plan(_calendar(t), t.stored_files)
+    new_parquet = replaced.join(plan.where(F.col("file_type") == "parquet"), tg.DAY_KEYS, "left_semi")
+    targets = tg.feature_targets(t.stored_files).unionByName(new_parquet).distinct().checkpoint()
+    catch = fj.target_features(clean, targets).checkpoint()
+    refresh_targets, _empty = fj.refresh_targets(clean, AS_OF)
+    refresh = fj.target_features(clean, refresh_targets).checkpoint()
+    feature_root = new_work_dir(spark, "daily-features")
+    fj.write_features(catch, feature_root)
+    fj.write_features(refresh, feature_root)
 
     def days(df, step):
         return df.groupBy(*tg.DAY_KEYS).agg(F.count(F.lit(1)).alias("n_rows")).withColumn("step", F.lit(step))
 
-    return days(raw, "backfill").unionByName(days(catch, "feature_catchup")).unionByName(
+    return days(written, "backfill").unionByName(days(catch, "feature_catchup")).unionByName(
         days(refresh, "feature_refresh"))
 
 
