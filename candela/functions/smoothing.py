@@ -51,8 +51,8 @@ def _clean(x) -> list:
     return arr.tolist()
 
 
-def forward(x, alpha: float, state: State = UNDEFINED) -> tuple[np.ndarray, State]:
-    """Smooth ``x`` (NaN for null) from ``state``; return the outputs and the final state."""
+def forward_loop(x, alpha: float, state: State = UNDEFINED) -> tuple[np.ndarray, State]:
+    """Row-by-row ``forward``: the plain statement of the recurrence."""
     values = _clean(x)
     out = [math.nan] * len(values)
     keep = 1.0 - alpha
@@ -75,8 +75,8 @@ def forward(x, alpha: float, state: State = UNDEFINED) -> tuple[np.ndarray, Stat
     return np.asarray(out, dtype="float64"), (defined, y, gap)
 
 
-def summarize(x, alpha: float) -> Summary:
-    """Reduce a block to its ``Summary``."""
+def summarize_loop(x, alpha: float) -> Summary:
+    """Row-by-row ``summarize``."""
     values = _clean(x)
     n = len(values)
     lead = 0
@@ -98,6 +98,91 @@ def summarize(x, alpha: float) -> Summary:
     return Summary(True, lead, values[lead], p, q, gap, n)
 
 
+# Rows per vectorized step; a step falls back to the loop if its coefficient
+# product could underflow.
+_CHUNK = 4096
+_TINY = 1e-200
+
+
+def _linear_scan(coef: np.ndarray, add: np.ndarray, y0: float) -> np.ndarray:
+    """``y[j] = coef[j] * y[j-1] + add[j]`` from ``y[-1] = y0``, in vectorized chunks.
+
+    Within a chunk ``y[j] = P[j] * (y0 + sum(add[i] / P[i], i <= j))`` with
+    ``P`` the running product of ``coef``. A zero coefficient (a reset) starts
+    a new segment; a chunk whose product gets too small is done row by row.
+    """
+    m = len(coef)
+    out = np.empty(m, dtype="float64")
+    y = y0
+    start = 0
+    while start < m:
+        end = min(m, start + _CHUNK)
+        a, c = coef[start:end], add[start:end]
+        zeros = np.flatnonzero(a == 0.0)
+        if zeros.size:
+            cut = start + int(zeros[0])
+            if cut > start:
+                end = cut
+            else:
+                out[start] = add[start]
+                y = add[start]
+                start += 1
+                continue
+            a, c = coef[start:end], add[start:end]
+        prod = np.cumprod(a)
+        if prod[-1] >= _TINY:
+            seg = prod * (y + np.cumsum(c / prod))
+        else:
+            seg = np.empty(end - start, dtype="float64")
+            for i in range(end - start):
+                y = a[i] * y + c[i]
+                seg[i] = y
+        out[start:end] = seg
+        y = seg[-1]
+        start = end
+    return out
+
+
+def _coefficients(values: np.ndarray, gaps: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    k = (1.0 - alpha) ** (gaps + 1.0)
+    return k / (k + alpha), alpha * values / (k + alpha)
+
+
+def forward(x, alpha: float, state: State = UNDEFINED) -> tuple[np.ndarray, State]:
+    """Smooth ``x`` (NaN for null) from ``state``; return the outputs and the final state."""
+    x = np.asarray(x, dtype="float64")
+    n = len(x)
+    out = np.full(n, np.nan)
+    defined, y, gap = state
+    idx = np.flatnonzero(~np.isnan(x))
+    if idx.size == 0:
+        return out, (defined, y, gap + n if defined else 0)
+    gaps = np.empty(idx.size, dtype="float64")
+    gaps[0] = idx[0] + (gap if defined else 0)
+    gaps[1:] = np.diff(idx) - 1
+    coef, add = _coefficients(x[idx], gaps, alpha)
+    if not defined:
+        coef[0], add[0], y = 0.0, x[idx[0]], 0.0
+    values = _linear_scan(coef, add, y)
+    out[idx] = values
+    return out, (True, float(values[-1]), int(n - 1 - idx[-1]))
+
+
+def summarize(x, alpha: float) -> Summary:
+    """Reduce a block to its ``Summary``."""
+    x = np.asarray(x, dtype="float64")
+    n = len(x)
+    idx = np.flatnonzero(~np.isnan(x))
+    if idx.size == 0:
+        return Summary(False, n, math.nan, 1.0, 0.0, n, n)
+    p, q = 1.0, 0.0
+    if idx.size > 1:
+        coef, add = _coefficients(x[idx[1:]], np.diff(idx) - 1.0, alpha)
+        q = float(_linear_scan(coef, add, 0.0)[-1])
+        p = float(np.prod(coef))
+    return Summary(True, int(idx[0]), float(x[idx[0]]), p, q, int(n - 1 - idx[-1]), n)
+
+
 def advance(state: State, s: Summary, alpha: float) -> State:
     """The state after a block with summary ``s``, given the state before it."""
     defined, y, gap = state

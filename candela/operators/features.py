@@ -395,8 +395,10 @@ def run_fused(df: DataFrame, plan: FusedPlan, layout: Layout) -> DataFrame:
     if not layout.scan:
         return grouped.applyInPandas(_one(_final_fn(kernel, layout.order_col, produced)), out_schema)
 
-    # Series that fit in one block start from an undefined state and need no scan.
+    # Series that fit in one block start from an undefined state and need no scan. The summary
+    # passes read only the keys, the order and the smoothing inputs.
     multi = rows.where(F.col("series_rows") > layout.block_rows) if "series_rows" in rows.columns else rows
+    multi = multi.select(*dict.fromkeys([*group_cols, layout.order_col, *kernel.inputs()]))
     grouped_multi = multi.groupBy(*group_cols)
     key_fields = [rows.schema[c] for c in group_cols]
     summary_schema = T.StructType(key_fields + _SUMMARY_FIELDS)

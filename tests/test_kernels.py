@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from candela.functions.intervals import parse_interval
-from candela.functions.smoothing import UNDEFINED, advance, forward, summarize
+from candela.functions.smoothing import UNDEFINED, advance, forward, forward_loop, summarize, summarize_loop
 
 
 def _same(a, b):
@@ -54,3 +54,28 @@ def test_intervals_accepted(raw, interval, step):
 def test_intervals_rejected(raw):
     with pytest.raises(ValueError):
         parse_interval(raw)
+
+
+@settings(max_examples=200, deadline=None)
+@given(values, st.floats(0.01, 1.0), st.booleans(), st.floats(-100, 100), st.integers(0, 5))
+def test_vectorized_kernels_equal_the_loop(xs, alpha, defined, y0, gap):
+    x = np.array([np.nan if v is None else v for v in xs], dtype="float64")
+    state = (defined, y0 if defined else float("nan"), gap if defined else 0)
+    fast, fast_state = forward(x, alpha, state)
+    slow, slow_state = forward_loop(x, alpha, state)
+    assert _same(fast, slow)
+    assert fast_state[0] == slow_state[0] and fast_state[2] == slow_state[2]
+    if fast_state[0]:
+        assert math.isclose(fast_state[1], slow_state[1], rel_tol=1e-9, abs_tol=1e-9)
+    a, b = summarize(x, alpha), summarize_loop(x, alpha)
+    assert (a.has_value, a.lead, a.trail, a.n) == (b.has_value, b.lead, b.trail, b.n)
+    assert _same([a.x0, a.p, a.q], [b.x0, b.p, b.q])
+
+
+def test_long_series_with_gaps_matches_the_loop():
+    rng = np.random.default_rng(7)
+    x = 100 + np.cumsum(rng.normal(size=20_000))
+    x[rng.random(20_000) < 0.05] = np.nan
+    x[5000:5900] = np.nan
+    for alpha in (2 / 201, 2 / 13, 0.2, 1 / 14, 2 / 3, 1.0):
+        assert _same(forward(x, alpha)[0], forward_loop(x, alpha)[0])
