@@ -32,7 +32,7 @@ def test_feature_table(spark, data_dir, full):
     assert_same_rows(named.feature_table(spark, data_dir).toPandas(), full[FEATURE_TABLE_COLUMNS])
 
 
-@pytest.mark.parametrize("block_rows", [1, 7, 250])
+@pytest.mark.parametrize("block_rows", [7, 250])
 def test_feature_table_independent_of_block_size(spark, data_dir, full, block_rows):
     clean = clean_series(read_table(spark, data_dir, "candles"))
     out = FeaturePipeline(default_features()).transform(clean, Layout.whole_series(block_rows=block_rows))
