@@ -31,7 +31,10 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet",
     check_format(fmt)
     cols = list(partition_cols or PARTITION_KEYS)
     order = [c for c in ("open_time",) if c in df.columns]
-    data = df.repartition(*cols).sortWithinPartitions(*cols, *order)
+    # An explicit partition count keeps the write parallel: left to AQE, a small
+    # DataFrame would be coalesced into one task writing every day file in turn.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    data = df.repartition(parts, *cols).sortWithinPartitions(*cols, *order)
     writer = (
         data.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
     )
