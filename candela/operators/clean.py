@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.days import utc_day
-from candela.schema import BAR_KEY, CANDLE_COLUMNS, CANDLE_FIELDS
+from candela.schema import BAR_KEY, CANDLE_FIELDS
 
 
 def normal_symbol(symbol: Column) -> Column:

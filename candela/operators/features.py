@@ -25,7 +25,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -34,7 +33,6 @@ from pyspark.sql import types as T
 from candela.functions.recurrences import Derived, Ewm, KernelPlan, block_summaries, evaluate, float_columns
 from candela.functions.smoothing import UNDEFINED, Summary, advance
 from candela.operators.series import Layout, number_rows
-from candela.schema import CANDLE_FIELDS
 
 NativeFn = Callable[[WindowSpec], Column]
 
@@ -509,5 +507,3 @@ def default_features() -> list[Feature]:
         + [MACD(12, 26), DMI(11)]
     )
 
-
-CANDLE_VALUE_COLUMNS = CANDLE_FIELDS

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions.days import day_end_ms, day_start_ms, month_start, utc_day
-from candela.functions.intervals import bars_per_day, interval_accepted, interval_step_sec, step_ms
+from candela.functions.intervals import bars_per_day, interval_accepted, step_ms
 from candela.operators.clean import normal_symbol
 from candela.operators.series import Layout, explode_blocks, number_rows
 from candela.schema import CANDLE_COLUMNS, CANDLE_FIELDS, DAY_MS, SERIES_KEYS
@@ -245,11 +245,3 @@ def approx_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[flo
     q = F.percentile_approx(value, probs, accuracy)
     agg = df.groupBy(*keys).agg(F.count(value).alias(count_name), q.alias("__q"))
     return agg.select(*keys, count_name, *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
-
-
-__all__ = [
-    "daily_completeness", "calendar_completeness", "completeness_alerts", "completeness_rollup",
-    "candle_rule_failures", "split_valid", "duplicate_keys", "misfiled_rows", "day_filter", "day_bounds",
-    "scan_day_range", "series_catalog", "ordered_bars", "missing_bars", "approx_daily_bar_counts",
-    "approx_quantiles", "interval_step_sec",
-]

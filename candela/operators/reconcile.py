@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.functions.days import utc_day
 from candela.functions.intervals import interval_step_sec
-from candela.schema import BAR_KEY, CANDLE_COLUMNS, CANDLE_FIELDS, SERIES_KEYS
+from candela.schema import BAR_KEY, CANDLE_COLUMNS, SERIES_KEYS
 
 HOUR_MS = 3_600_000
 # Decimal used for order-independent sums of doubles.
@@ -103,7 +103,3 @@ def union_days(candles: DataFrame, stream_candles: DataFrame) -> DataFrame:
                             F.lit(None).cast("bigint").alias("ingest_seq"))
     stream = stream_candles.select(*CANDLE_COLUMNS, F.lit("stream").alias("source"), "ingest_seq")
     return stored.unionByName(stream)
-
-
-__all__ = ["resample_hourly", "interval_consistency", "source_conflicts", "latest_bar", "union_days",
-           "CANDLE_FIELDS"]

@@ -33,7 +33,6 @@ from candela.plans.targets import DAY_KEYS
 from candela.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, DAY_MS
 from candela.sources.pages import decode_pages, in_page_day
 from candela.sources.sinks import read_days, write_days
-from candela.sources.tables import HISTORY_PAGES_SCHEMA
 
 MAX_ATTEMPTS = 5
 COMPLETE_RATIO = 0.99
@@ -212,5 +211,3 @@ def replay_scan(plan: DataFrame, pages: DataFrame) -> DataFrame:
 
     return targets.groupBy(*DAY_KEYS).cogroup(responses.groupBy(*DAY_KEYS)).applyInPandas(run, SCAN_LOG_SCHEMA)
 
-
-HISTORY_PAGES = HISTORY_PAGES_SCHEMA

@@ -409,9 +409,7 @@ def _refresh_rows(t: Tables) -> DataFrame:
 def _write_and_read(spark, rows: DataFrame, label: str) -> DataFrame:
     root = new_work_dir(spark, label)
     fj.write_features(rows, root)
-    from candela.sources.sinks import read_days as _read
-    schema = rows.schema
-    return _read(spark, root, schema).select(*rows.columns)
+    return read_days(spark, root, rows.schema).select(*rows.columns)
 
 
 def job_feature_catchup(spark, data_dir):
@@ -497,8 +495,6 @@ def job_daily_cycle(spark, data_dir):
         days(refresh, "feature_refresh"))
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-CANDLES = CANDLE_SCHEMA
 
 
 # ----------------------------------------------------------------------------

@@ -98,3 +98,13 @@ def test_stream_feature_update_follows_the_upserted_days(spark, data_dir, clean_
     raw_after = pd.concat([upserted, untouched], ignore_index=True)
     exp = _job(raw_after, list(touched.itertuples(index=False, name=None)))
     assert_same_rows(named.stream_feature_update(spark, data_dir).toPandas(), exp)
+
+
+def test_feature_table_independent_of_partition_count(spark, data_dir, full):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        out = named.feature_table(spark, data_dir).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(out, full[FEATURE_TABLE_COLUMNS])

@@ -128,3 +128,20 @@ def test_clean_series_keeps_greatest_version(spark):
     rows[0] = rows[0][:4] + (None,) + rows[0][5:]
     out = clean_series(spark.createDataFrame(rows, CANDLE_SCHEMA)).collect()
     assert len(out) == 1 and out[0].close == 2.0 and out[0].symbol == "AAA"
+
+
+def test_replaying_a_batch_changes_nothing(spark):
+    import datetime as dt
+    work = tempfile.mkdtemp(prefix="replay-test-")
+    initialize_raw_table(spark.createDataFrame(STORED, CANDLE_SCHEMA), f"{work}/raw")
+    handler = DayUpsert(spark, f"{work}/raw", f"{work}/touched")
+    batch = spark.createDataFrame([(seq, text, dt.datetime(2024, 1, 9)) for seq, text in FRAMES],
+                                  "ingest_seq long, value string, received_at timestamp")
+
+    def state():
+        return sorted(tuple(r) for r in touched_rows(spark, f"{work}/raw", f"{work}/touched").collect())
+
+    handler(batch, 0)
+    once = state()
+    handler(batch, 0)
+    assert state() == once
