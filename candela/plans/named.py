@@ -571,3 +571,42 @@ def stream_feature_update(spark, data_dir):
 
     schema = T.StructType(list(CANDLE_SCHEMA.fields) + [T.StructField(c, T.DoubleType()) for c in cols[15:]])
     return read_days(spark, feature_root, schema).select(*cols)
+
+
+# ----------------------------------------------------------------------------
+# Monitoring views
+
+
+def feature_freshness(spark, data_dir):
+    """Per stored series: the last raw day, the last feature day, and how many days features lag.
+
+    Both come from the file listing; ``lag_days`` is null when the series has no feature partition.
+    """
+    sizes = tg.partition_sizes(_t(spark, data_dir).stored_files)
+    last = sizes.groupBy("symbol", "bar_interval").agg(
+        F.max(F.when(F.col("layer") == "raw", F.col("day"))).alias("last_raw_day"),
+        F.max(F.when(F.col("layer") == "features", F.col("day"))).alias("last_feature_day"),
+    )
+    return last.where(F.col("last_raw_day").isNotNull()).select(
+        "symbol", "bar_interval", "last_raw_day", "last_feature_day",
+        F.datediff("last_raw_day", "last_feature_day").alias("lag_days"))
+
+
+def backfill_coverage(spark, data_dir):
+    """Per watched series: wanted days, days with a raw file of the entry's type, complete days
+    (stored rows at least 99% of a full day) and days whose history request failed."""
+    t = _t(spark, data_dir)
+    calendar = _calendar(t)
+    stored = calendar.join(tg.missing_raw_days(calendar, t.stored_files), tg.DAY_KEYS, "left_anti")
+    per_day = quality.calendar_completeness(calendar, t.candles)
+    failed = pg.failed_fetch_days(t.history_pages).select(*tg.DAY_KEYS)
+    flags = (calendar.select(*tg.DAY_KEYS)
+             .join(stored.select(*tg.DAY_KEYS).withColumn("__stored", F.lit(1)), tg.DAY_KEYS, "left")
+             .join(per_day.select(*tg.DAY_KEYS, "status"), tg.DAY_KEYS, "left")
+             .join(failed.withColumn("__failed", F.lit(1)), tg.DAY_KEYS, "left"))
+    return flags.groupBy("symbol", "bar_interval").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count("__stored").alias("stored_days"),
+        F.count(F.when(F.col("status") == "ok", True)).alias("complete_days"),
+        F.count("__failed").alias("failed_days"),
+    )
