@@ -186,39 +186,43 @@ def missing_bars(clean: DataFrame, as_of_ms: int) -> DataFrame:
 
     The grid of a day is ``day start + k * step`` for the times inside the day
     whose bar has closed by ``as_of_ms``. Runs are found from consecutive
-    present grid points, so the grid itself is never materialized.
+    present grid points in one window pass over each (series, day), so the
+    grid itself is never materialized and the series is read once.
     """
     step = step_ms(F.col("bar_interval"))
     start = day_start_ms(F.col("day"))
-    last_in_day = F.floor((F.lit(DAY_MS) - 1) / step)
-    last_closed = F.floor((F.lit(as_of_ms) - start) / step) - 1
     base = clean.select(*SERIES_KEYS, "day", "open_time").withColumn("__step", step).where(
-        F.col("__step").isNotNull()).withColumn("__start", start).withColumn(
-        "__kmax", F.least(last_in_day, last_closed).cast("bigint"))
+        F.col("__step").isNotNull()).withColumn("__start", start)
+    last_in_day = F.floor((F.lit(DAY_MS) - 1) / F.col("__step"))
+    last_closed = F.floor((F.lit(as_of_ms) - F.col("__start")) / F.col("__step")) - 1
     offset = F.col("open_time") - F.col("__start")
-    on_grid = base.where((offset % F.col("__step") == 0) & (offset >= 0)).withColumn(
-        "k", (offset / F.col("__step")).cast("bigint")).where(F.col("k") <= F.col("__kmax"))
-    w = Window.partitionBy(*SERIES_KEYS, "day").orderBy("k")
-    on_grid = on_grid.withColumn("__prev", F.lag("k").over(w)).withColumn("__next", F.lead("k").over(w))
-    prev, nxt = F.col("__prev"), F.col("__next")
+    k = F.when((offset >= 0) & (offset % F.col("__step") == 0), (offset / F.col("__step")).cast("bigint"))
+    rows = base.withColumn("__kmax", F.least(last_in_day, last_closed).cast("bigint")).withColumn(
+        "k", F.when(k <= F.col("__kmax"), k))
+    day = Window.partitionBy(*SERIES_KEYS, "day")
+    ordered = day.orderBy(F.col("k").asc_nulls_first())
+    rows = (
+        rows.withColumn("__prev", F.last("k", ignorenulls=True).over(
+            ordered.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("__next", F.first("k", ignorenulls=True).over(
+            ordered.rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("__n_grid", F.count("k").over(day))
+        .withColumn("__first", F.row_number().over(ordered) == 1)
+    )
 
     def run(a, b):
         return F.struct(a.cast("bigint").alias("a"), b.cast("bigint").alias("b"))
 
-    k = F.col("k")
+    kk, prev, nxt, kmax = F.col("k"), F.col("__prev"), F.col("__next"), F.col("__kmax")
     runs = F.array(
-        F.when(prev.isNull() & (k > 0), run(F.lit(0), k - 1)),
-        F.when(prev.isNotNull() & (k - prev > 1), run(prev + 1, k - 1)),
-        F.when(nxt.isNull() & (k < F.col("__kmax")), run(k + 1, F.col("__kmax"))),
+        F.when(kk.isNotNull() & prev.isNull() & (kk > 0), run(F.lit(0), kk - 1)),
+        F.when(kk.isNotNull() & prev.isNotNull() & (kk - prev > 1), run(prev + 1, kk - 1)),
+        F.when(kk.isNotNull() & nxt.isNull() & (kk < kmax), run(kk + 1, kmax)),
+        F.when(F.col("__first") & (F.col("__n_grid") == 0) & (kmax >= 0), run(F.lit(0), kmax)),
     )
-    from_rows = on_grid.select(
+    exploded = rows.select(
         *SERIES_KEYS, "day", "__start", "__step", F.explode(F.filter(runs, lambda r: r.isNotNull())).alias("r"))
-    days = base.groupBy(*SERIES_KEYS, "day", "__start", "__step", "__kmax").agg(F.count(F.lit(1)).alias("__n"))
-    empty_days = days.join(on_grid.select(*SERIES_KEYS, "day").distinct(), [*SERIES_KEYS, "day"], "left_anti")
-    whole = empty_days.where(F.col("__kmax") >= 0).select(
-        *SERIES_KEYS, "day", "__start", "__step", run(F.lit(0), F.col("__kmax")).alias("r"))
-    allruns = from_rows.unionByName(whole)
-    return allruns.select(
+    return exploded.select(
         *SERIES_KEYS, "day",
         (F.col("__start") + F.col("r.a") * F.col("__step")).alias("gap_start"),
         (F.col("__start") + F.col("r.b") * F.col("__step")).alias("gap_end"),
