@@ -52,31 +52,42 @@ def undersized_raw_days(calendar: DataFrame, files: DataFrame) -> DataFrame:
         F.col("size_bytes") < UNDERSIZED_BYTES).select(*DAY_KEYS, "size_bytes")
 
 
-def _raw_parquet(sizes: DataFrame) -> DataFrame:
-    return sizes.where((F.col("layer") == "raw") & F.array_contains(F.split("formats", ","), "parquet"))
+def raw_and_feature_sizes(files: DataFrame) -> DataFrame:
+    """Per (series, day) with a raw file: raw bytes, whether one is Parquet, and feature bytes.
+
+    One aggregation over the listing; ``feature_bytes`` is null without a
+    feature partition.
+    """
+    valid = _valid_files(files)
+    raw = F.col("layer") == "raw"
+    return valid.groupBy(*DAY_KEYS).agg(
+        F.sum(F.when(raw, F.col("size_bytes"))).alias("raw_bytes"),
+        F.max(raw & (F.col("ext") == "parquet")).alias("raw_parquet"),
+        F.sum(F.when(F.col("layer") == "features", F.col("size_bytes"))).alias("feature_bytes"),
+        F.count(F.when(F.col("layer") == "features", True)).alias("feature_files"),
+    ).where(F.col("raw_bytes").isNotNull())
 
 
 def missing_feature_days(files: DataFrame) -> DataFrame:
     """Raw days stored as Parquet that have no feature partition."""
-    sizes = partition_sizes(files)
-    feats = sizes.where(F.col("layer") == "features").select(*DAY_KEYS)
-    return _raw_parquet(sizes).join(feats, DAY_KEYS, "left_anti").select(
-        *DAY_KEYS, F.col("size_bytes").alias("raw_bytes"))
+    sizes = raw_and_feature_sizes(files)
+    return sizes.where(F.col("raw_parquet") & (F.col("feature_files") == 0)).select(*DAY_KEYS, "raw_bytes")
 
 
 def stale_feature_days(files: DataFrame) -> DataFrame:
     """Raw Parquet days whose feature partition is under half the raw size, strictly."""
-    sizes = partition_sizes(files)
-    raw = _raw_parquet(sizes).select(*DAY_KEYS, F.col("size_bytes").alias("raw_bytes"))
-    feats = sizes.where(F.col("layer") == "features").select(*DAY_KEYS, F.col("size_bytes").alias("feature_bytes"))
-    return raw.join(feats, DAY_KEYS).where(
-        F.col("feature_bytes") < F.col("raw_bytes") * STALE_FRACTION).select(*DAY_KEYS, "raw_bytes", "feature_bytes")
+    sizes = raw_and_feature_sizes(files)
+    return sizes.where(
+        F.col("raw_parquet") & (F.col("feature_files") > 0)
+        & (F.col("feature_bytes") < F.col("raw_bytes") * STALE_FRACTION)
+    ).select(*DAY_KEYS, "raw_bytes", "feature_bytes")
 
 
 def feature_targets(files: DataFrame) -> DataFrame:
     """(series, day) pairs whose features are missing or stale."""
-    return (missing_feature_days(files).select(*DAY_KEYS)
-            .unionByName(stale_feature_days(files).select(*DAY_KEYS)).distinct())
+    sizes = raw_and_feature_sizes(files)
+    stale_or_missing = (F.col("feature_files") == 0) | (F.col("feature_bytes") < F.col("raw_bytes") * STALE_FRACTION)
+    return sizes.where(F.col("raw_parquet") & stale_or_missing).select(*DAY_KEYS)
 
 
 def pending_summary(calendar: DataFrame, files: DataFrame) -> DataFrame:
