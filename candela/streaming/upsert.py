@@ -84,16 +84,21 @@ class DayUpsert:
         self.feature_root = feature_root
         self.max_window = max_window
 
+    def _present(self, days: DataFrame) -> DataFrame:
+        """Which of ``days`` already have a partition in the raw table (read with partition pruning)."""
+        if not _exists(self.spark, self.raw_root):
+            return self.spark.createDataFrame([], TOUCHED_SCHEMA)
+        return read_raw(self.spark, self.raw_root).join(days, PARTITION_KEYS, "left_semi") \
+            .select(*PARTITION_KEYS).distinct()
+
     def _stored(self, touched: DataFrame) -> DataFrame:
         spark = self.spark
         written = read_raw(spark, self.raw_root) if _exists(spark, self.raw_root) else \
             spark.createDataFrame([], RAW_SCHEMA)
         if self.base is None:
-            return written.join(touched, PARTITION_KEYS, "left_semi")
-        before = read_touched(spark, self.touched_root) if _exists(spark, self.touched_root) else \
-            spark.createDataFrame([], TOUCHED_SCHEMA)
-        again = touched.join(before, PARTITION_KEYS, "left_semi")
-        fresh = touched.join(before, PARTITION_KEYS, "left_anti")
+            return written.join(touched, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
+        again = self._present(touched)
+        fresh = touched.join(again, PARTITION_KEYS, "left_anti")
         return written.join(again, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS).unionByName(
             self.base.join(fresh, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS))
 
@@ -102,8 +107,8 @@ class DayUpsert:
         written = read_raw(self.spark, self.raw_root)
         if self.base is None:
             return written
-        touched = read_touched(self.spark, self.touched_root)
-        return written.unionByName(self.base.join(touched, PARTITION_KEYS, "left_anti").select(*RAW_COLUMNS))
+        present = written.select(*PARTITION_KEYS).distinct()
+        return written.unionByName(self.base.join(present, PARTITION_KEYS, "left_anti").select(*RAW_COLUMNS))
 
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
         candles = closed_candles(frames)
@@ -116,13 +121,13 @@ class DayUpsert:
             self._refresh_features(touched)
 
     def _refresh_features(self, batch_touched: DataFrame) -> None:
+        """Recompute the touched days and the later touched days whose warm-up reads them."""
         from candela.plans.feature_jobs import target_features, write_features
 
-        all_touched = read_touched(self.spark, self.touched_root)
         n = lookback_days(F.col("bar_interval"), self.max_window)
         affected = batch_touched.select(
             "symbol", "bar_interval", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), n))).alias("day"))
-        targets = all_touched.join(affected.distinct(), PARTITION_KEYS, "left_semi")
+        targets = self._present(affected.distinct())
         raw = self.raw_view().drop("ingest_seq")
         write_features(target_features(raw, targets, max_window=self.max_window), self.feature_root)
 
