@@ -14,3 +14,23 @@ def test_matches_reference_sql(spark, data_dir, name):
     expected = duck(data_dir).execute(reference_sql(name)).df()
     actual = getattr(named, name)(spark, data_dir).toPandas()
     assert_same_rows(actual, expected, label=name)
+
+
+# Queries whose input handling the odd tables (nulls, repeated rows and keys) exercise.
+ODD = ["clean_series", "candle_validation", "duplicate_key_report", "daily_completeness", "decode_pages",
+       "page_dedupe", "failed_fetch_days", "decode_frames", "frame_quarantine", "dedupe_keep_last",
+       "partition_names", "watchlist_validation", "missing_bars", "job_backfill", "stream_upsert", "sma"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    import os
+
+    from .conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    expected = duck(odd).execute(reference_sql(name)).df()
+    actual = getattr(named, name)(spark, odd).toPandas()
+    assert_same_rows(actual, expected, label=f"{name} (odd)")
