@@ -154,27 +154,51 @@ def scan_day(fetch: Fetch, symbol: str, interval: str, day_start: int, step: int
 
 SCAN_LOG_SCHEMA = (
     "symbol string, bar_interval string, day date, page_no int, attempt int, start_ms bigint, "
-    "end_ms bigint, page_limit int, http_status int, body string, outcome string"
+    "end_ms bigint, page_limit int, http_status int, body string, outcome string, fetched_at timestamp"
 )
+_LOG_COLUMNS = [c.split()[0] for c in SCAN_LOG_SCHEMA.split(", ")]
 
 
-def scan_history(plan: DataFrame, fetch: Fetch, step_ms_of: Callable[[str], int],
-                 partitions: int, pause: float = 0.0) -> DataFrame:
+def http_fetch(url_template: str, timeout: float = 15.0) -> Fetch:
+    """A fetch over HTTP GET. ``url_template`` holds ``{symbol}``, ``{interval}``, ``{start}``,
+    ``{end}`` and ``{limit}``; a timeout or connection error gives status None."""
+    import urllib.error
+    import urllib.request
+
+    def fetch(symbol, interval, start_ms, end_ms, limit, attempt):
+        url = url_template.format(symbol=symbol, interval=interval, start=start_ms, end=end_ms, limit=limit)
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+        except (urllib.error.URLError, TimeoutError, OSError):
+            return None, None
+    return fetch
+
+
+def scan_history(plan: DataFrame, fetch: Fetch, partitions: int, pause: float = 0.0) -> DataFrame:
     """Run the paged scan for every planned day on executors.
 
     ``partitions`` bounds how many requests run at once across the cluster.
-    The returned attempt log has the landed-pages columns plus ``outcome``.
+    The result is an attempt log in the landed-pages layout (with ``page_id``
+    and ``fetched_at``) plus ``outcome``, ready for ``run_backfill``.
     """
+    from candela.functions.intervals import parse_interval
+
     def run(batches):
         for pdf in batches:
             out = []
             for r in pdf.itertuples(index=False):
-                start = int(r.start_ms)
-                rows, outcome = scan_day(fetch, r.symbol, r.bar_interval, start, step_ms_of(r.bar_interval),
+                step = parse_interval(r.bar_interval)[1] * 1000
+                rows, outcome = scan_day(fetch, r.symbol, r.bar_interval, int(r.start_ms), step,
                                          int(r.page_limit), MAX_ATTEMPTS, pause)
-                out += [(r.symbol, r.bar_interval, r.day, *row, outcome) for row in rows]
-            yield pd.DataFrame(out, columns=[c.split()[0] for c in SCAN_LOG_SCHEMA.split(", ")])
-    return plan.repartition(partitions).mapInPandas(run, SCAN_LOG_SCHEMA)
+                stamp = pd.Timestamp.now(tz="UTC").tz_localize(None)
+                out += [(r.symbol, r.bar_interval, r.day, *row, outcome, stamp) for row in rows]
+            yield pd.DataFrame(out, columns=_LOG_COLUMNS)
+
+    log = plan.select(*DAY_KEYS, "start_ms", "page_limit").repartition(partitions).mapInPandas(run, SCAN_LOG_SCHEMA)
+    return log.withColumn("page_id", F.xxhash64(*DAY_KEYS, "page_no", "attempt"))
 
 
 def replay_fetch(landed: pd.DataFrame) -> Fetch:
@@ -196,18 +220,19 @@ def replay_scan(plan: DataFrame, pages: DataFrame) -> DataFrame:
     from candela.functions.intervals import parse_interval
 
     responses = target_responses(plan, pages).select(
-        *DAY_KEYS, "start_ms", "attempt", "http_status", "body")
+        *DAY_KEYS, "start_ms", "attempt", "http_status", "body", "fetched_at")
     targets = plan.select(*DAY_KEYS, "start_ms", "page_limit")
 
     def run(day_rows: pd.DataFrame, landed: pd.DataFrame) -> pd.DataFrame:
-        cols = [c.split()[0] for c in SCAN_LOG_SCHEMA.split(", ")]
         if day_rows.empty:
-            return pd.DataFrame(columns=cols)
+            return pd.DataFrame(columns=_LOG_COLUMNS)
         r = day_rows.iloc[0]
         step = parse_interval(r.bar_interval)[1] * 1000
         rows, outcome = scan_day(replay_fetch(landed), r.symbol, r.bar_interval, int(r.start_ms), step,
                                  int(r.page_limit))
-        return pd.DataFrame([(r.symbol, r.bar_interval, r.day, *row, outcome) for row in rows], columns=cols)
+        when = {(int(x.start_ms), int(x.attempt)): x.fetched_at for x in landed.itertuples(index=False)}
+        return pd.DataFrame([(r.symbol, r.bar_interval, r.day, *row, outcome, when.get((row[2], row[1])))
+                             for row in rows], columns=_LOG_COLUMNS)
 
     return targets.groupBy(*DAY_KEYS).cogroup(responses.groupBy(*DAY_KEYS)).applyInPandas(run, SCAN_LOG_SCHEMA)
 
