@@ -40,3 +40,27 @@ def test_close_quantiles_hold_a_rank_within_tolerance(spark, data_dir):
             assert any(closes[k - 1] == value for k in feasible), (r.symbol, r.bar_interval, p)
             checked += 1
     assert checked > 0
+
+
+def test_lateness_quantiles_hold_a_rank_within_tolerance(spark, data_dir):
+    lateness = duck(data_dir).execute("""
+        WITH f AS (SELECT * FROM kline_frames WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT'
+                                                         ELSE false END)
+        SELECT upper(trim(json_extract_string(value, '$.k.s'))) AS symbol,
+               json_extract_string(value, '$.k.i') AS bar_interval,
+               epoch_ms(received_at) - (TRY_CAST(json_extract_string(value, '$.k.T') AS BIGINT) + 1) AS late
+        FROM f WHERE json_type(value, '$.k') = 'OBJECT' AND json_extract_string(value, '$.k.x') = 'true'
+          AND json_extract_string(value, '$.k.s') IS NOT NULL AND json_extract_string(value, '$.k.i') IS NOT NULL
+          AND TRY_CAST(json_extract_string(value, '$.k.t') AS BIGINT) IS NOT NULL
+          AND TRY_CAST(json_extract_string(value, '$.k.T') AS BIGINT) IS NOT NULL""").df()
+    checked = 0
+    for r in named.approx_lateness_quantiles(spark, data_dir).toPandas().itertuples():
+        values = sorted(lateness[(lateness.symbol == r.symbol) & (lateness.bar_interval == r.bar_interval)].late)
+        n = len(values)
+        assert n == r.n_frames
+        for p, value in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            feasible = [k for k in range(1, n + 1) if abs(k - p * n) <= 0.01 * n]
+            if feasible:
+                assert any(values[k - 1] == value for k in feasible), (r.symbol, r.bar_interval, p)
+                checked += 1
+    assert checked > 0
