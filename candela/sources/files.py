@@ -91,3 +91,29 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
     )
 
+
+
+HIVE_PATTERN = r"symbol=([^/]+)/bar_interval=([^/]+)/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.(parquet|csv)$"
+
+
+def table_inventory(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """Inventory of a day-partitioned table written by the sinks, in ``partition_inventory``'s layout.
+
+    Reads file metadata only (``binaryFile`` with its content pruned): one row
+    per (symbol, bar_interval, day) with its files, summed bytes and formats.
+    ``n_rows`` is null; row counts come from the data itself where needed.
+    """
+    listed = list_files(spark, root).where(F.col("path").rlike(HIVE_PATTERN))
+
+    def part(i):
+        return F.regexp_extract("path", HIVE_PATTERN, i)
+
+    files = listed.select(
+        F.url_decode(part(1)).alias("symbol"), F.url_decode(part(2)).alias("bar_interval"),
+        F.to_date(part(3)).alias("day"), part(4).alias("ext"), "size_bytes",
+    )
+    return files.groupBy("symbol", "bar_interval", "day").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("size_bytes"),
+        F.array_join(F.array_sort(F.collect_set("ext")), ",").alias("formats"),
+    ).select(F.lit(layer).alias("layer"), "symbol", "bar_interval", "day", "n_files", "size_bytes", "formats",
+             F.lit(None).cast("bigint").alias("n_rows"))

@@ -145,3 +145,15 @@ def test_replaying_a_batch_changes_nothing(spark):
     once = state()
     handler(batch, 0)
     assert state() == once
+
+
+def test_inventory_of_a_written_table(spark):
+    from candela.sources.files import table_inventory
+
+    root = tempfile.mkdtemp(prefix="inventory-test-")
+    rows = [candle("AAA", DAY + i * HOUR * 12, 10.0 + i) for i in range(4)] + [candle("B/B", DAY, 1.0)]
+    write_days(spark.createDataFrame(rows, CANDLE_SCHEMA), root)
+    inv = {(r.symbol, r.day.isoformat()): r for r in table_inventory(spark, root, "raw").collect()}
+    assert set(inv) == {("AAA", "2024-01-01"), ("AAA", "2024-01-02"), ("B/B", "2024-01-01")}
+    assert all(r.layer == "raw" and r.formats == "parquet" and r.size_bytes > 0 and r.n_files == 1
+               for r in inv.values())
