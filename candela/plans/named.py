@@ -437,9 +437,9 @@ def sink_features(spark, data_dir):
     return read_days(spark, root, first.schema).select(*first.columns)
 
 
-def _backfill(spark, data_dir) -> bf.BackfillResult:
+def _backfill(spark, data_dir, plan: DataFrame | None = None) -> bf.BackfillResult:
     t = _t(spark, data_dir)
-    plan = tg.fetch_plan(_calendar(t), t.stored_files)
+    plan = plan if plan is not None else tg.fetch_plan(_calendar(t), t.stored_files)
     roots = {"parquet": new_work_dir(spark, "raw-parquet"), "csv": new_work_dir(spark, "raw-csv")}
     return bf.run_backfill(spark, plan, t.history_pages, AS_OF, roots)
 
@@ -457,9 +457,8 @@ def history_scan(spark, data_dir):
 def backfill_restart(spark, data_dir):
     """Targets of a second backfill run after a first one: only days still not written."""
     t = _t(spark, data_dir)
-    calendar = _calendar(t)
-    plan = tg.fetch_plan(calendar, t.stored_files)
-    first = _backfill(spark, data_dir)
+    plan = tg.fetch_plan(_calendar(t), t.stored_files).checkpoint()
+    first = _backfill(spark, data_dir, plan)
     done = first.written.select(*tg.DAY_KEYS).distinct()
     return plan.join(done, tg.DAY_KEYS, "left_anti")
 
@@ -472,13 +471,13 @@ def job_daily_cycle(spark, data_dir):
     catch-up targets since they have no feature partition yet.
     """
     t = _t(spark, data_dir)
-    written = _backfill(spark, data_dir).written
+    plan = tg.fetch_plan(_calendar(t), t.stored_files).checkpoint()
+    written = _backfill(spark, data_dir, plan).written
     replaced = written.select(*tg.DAY_KEYS).distinct()
     # The raw view and the targets feed several steps; they are computed once and kept in the
     # shared folder, which also cuts the lineage back to the backfill.
     clean = _clean_series(t.candles).join(replaced, tg.DAY_KEYS, "left_anti").select(*written.columns) \
         .unionByName(_clean_series(written)).checkpoint()
-    plan = tg.fetch_plan(_calendar(t), t.stored_files)
     new_parquet = replaced.join(plan.where(F.col("file_type") == "parquet"), tg.DAY_KEYS, "left_semi")
     targets = tg.feature_targets(t.stored_files).unionByName(new_parquet).distinct().checkpoint()
     catch = fj.target_features(clean, targets).checkpoint()
