@@ -46,6 +46,8 @@ RAW_SCHEMA = T.StructType(
     + list(CANDLE_SCHEMA.fields[12:])
 )
 TOUCHED_SCHEMA = T.StructType([CANDLE_SCHEMA["symbol"], CANDLE_SCHEMA["bar_interval"], CANDLE_SCHEMA["day"]])
+# Most distinct symbols or days of one batch turned into static partition filters.
+MAX_PRUNE_VALUES = 10_000
 
 
 def initialize_raw_table(candles: DataFrame, raw_root: str) -> None:
@@ -84,22 +86,41 @@ class DayUpsert:
         self.feature_root = feature_root
         self.max_window = max_window
 
+    def _days_of_raw(self, days: DataFrame) -> DataFrame:
+        """Raw-table rows of ``days``, reading only their partitions.
+
+        The distinct symbols, intervals and days of a batch's touched set are
+        few, so they become static partition filters (a superset of the wanted
+        partitions); the semi-join then keeps exactly the wanted days. Above
+        ``MAX_PRUNE_VALUES`` values the semi-join alone filters a full read.
+        """
+        raw = read_raw(self.spark, self.raw_root)
+        values = days.select(
+            F.collect_set("symbol").alias("s"), F.collect_set("bar_interval").alias("b"),
+            F.collect_set("day").alias("d")).first()
+        if max(len(values["s"]), len(values["d"])) <= MAX_PRUNE_VALUES:
+            raw = raw.where(F.col("symbol").isin(list(values["s"])) & F.col("bar_interval").isin(list(values["b"]))
+                            & F.col("day").isin(list(values["d"])))
+        return raw.join(days, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
+
     def _present(self, days: DataFrame) -> DataFrame:
-        """Which of ``days`` already have a partition in the raw table (read with partition pruning)."""
+        """Which of ``days`` already have a partition in the raw table."""
         if not _exists(self.spark, self.raw_root):
             return self.spark.createDataFrame([], TOUCHED_SCHEMA)
-        return read_raw(self.spark, self.raw_root).join(days, PARTITION_KEYS, "left_semi") \
-            .select(*PARTITION_KEYS).distinct()
+        return self._days_of_raw(days).select(*PARTITION_KEYS).distinct()
 
     def _stored(self, touched: DataFrame) -> DataFrame:
+        """Stored rows of the touched days: from the raw table once written, else from ``base``."""
         spark = self.spark
-        written = read_raw(spark, self.raw_root) if _exists(spark, self.raw_root) else \
-            spark.createDataFrame([], RAW_SCHEMA)
+        if not _exists(spark, self.raw_root):
+            if self.base is None:
+                return spark.createDataFrame([], RAW_SCHEMA)
+            return self.base.join(touched, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
         if self.base is None:
-            return written.join(touched, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
+            return self._days_of_raw(touched)
         again = self._present(touched)
         fresh = touched.join(again, PARTITION_KEYS, "left_anti")
-        return written.join(again, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS).unionByName(
+        return self._days_of_raw(again).unionByName(
             self.base.join(fresh, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS))
 
     def raw_view(self) -> DataFrame:
