@@ -6,8 +6,9 @@ open_time) and holds one row per bar. Besides the 15 candle columns it keeps
 number for rows that came from the stream. Each micro-batch:
 
 1. decodes closed frames and keeps, per bar, the latest arrival in the batch;
-2. reads the stored rows of the days the batch touches (a semi-join on the
-   partition columns, so dynamic partition pruning reads only those days);
+2. reads the stored rows of the days the batch touches, through partition
+   filters built from the batch's few touched symbols, intervals and days, so
+   only those partitions are read;
 3. merges: a stream row beats a stored row, and among stream rows the larger
    ``ingest_seq`` wins. That rule compares rows, not batches, so the final
    table does not depend on how frames are split into batches, and replaying
