@@ -9,6 +9,7 @@ length. A null text has no words.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +35,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def _byte_values() -> np.ndarray:
-    values = mix(np.arange(1, 257, dtype=_U) * _ODD)
-    values[0x41:0x5B] = values[0x61:0x7B]
-    return values
-
-
-_VALUES = _byte_values()
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=_U) * _ODD)
+_VALUES = _EXACT_VALUES.copy()
+_VALUES[0x41:0x5B] = _VALUES[0x61:0x7B]
 _powers: tuple[np.ndarray, np.ndarray] | None = None
 
 
@@ -95,13 +92,25 @@ def _block_end(word: np.ndarray, raw: np.ndarray, bounds: np.ndarray, start: int
     return len(raw)
 
 
-def hash_words(texts: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, in order, and the index of each row's first word (one more at the end).
+class Words(NamedTuple):
+    """The words of a column: their hashes, byte ranges in the texts, and each row's first word."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    first: np.ndarray
+
 
-    ``word`` says for each byte value whether it belongs to a word.
+def find_words(texts: pa.Array, word: np.ndarray, cut: tuple[np.ndarray, np.ndarray] | None = None,
+               fold: bool = True) -> Words:
+    """All words in order. ``first`` has one entry per row and one more at the end.
+
+    ``word`` says for each byte value whether it belongs to a word. ``cut`` has two such tables; a
+    word also ends between a byte of the first and a byte of the second. ``fold`` lower-cases A-Z.
     """
     raw, bounds = text_buffers(texts)
-    hashes, positions, start = [], [], 0
+    values = _VALUES if fold else _EXACT_VALUES
+    hashes, starts, ends, start = [], [], [], 0
     while start < len(raw):
         end = _block_end(word, raw, bounds, start, _BLOCK)
         block = raw[start:end]
@@ -110,18 +119,29 @@ def hash_words(texts: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndarra
         edge = np.zeros(len(block) + 1, bool)
         edge[bounds[np.searchsorted(bounds, start):np.searchsorted(bounds, end, "right")] - start] = True
         edge[0] = edge[-1] = True
+        if cut is not None:
+            edge[1:-1] |= cut[0][block[:-1]] & cut[1][block[1:]]
         after_gap, before_gap = edge[:-1].copy(), edge[1:].copy()
         after_gap[1:] |= ~inside[:-1]
         before_gap[:-1] |= ~inside[1:]
         first, last = np.flatnonzero(inside & after_gap), np.flatnonzero(inside & before_gap)
         sums = np.zeros(len(block) + 1, _U)
-        np.cumsum(_VALUES[block] * powers[:len(block)], out=sums[1:])
+        np.cumsum(values[block] * powers[:len(block)], out=sums[1:])
         hashes.append(mix((sums[last + 1] - sums[first]) * inverses[first] + (last - first).astype(_U)))
-        positions.append(first + start)
+        starts.append(first + start)
+        ends.append(last + start + 1)
         start = end
     if not hashes:
-        return np.zeros(0, _U), np.zeros(len(bounds), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(positions), bounds)
+        none = np.zeros(0, np.int64)
+        return Words(np.zeros(0, _U), none, none, np.zeros(len(bounds), np.int64))
+    begin = np.concatenate(starts)
+    return Words(np.concatenate(hashes), begin, np.concatenate(ends), np.searchsorted(begin, bounds))
+
+
+def hash_words(texts: pa.Array, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, in order, and the index of each row's first word (one more at the end)."""
+    found = find_words(texts, word)
+    return found.hashes, found.first
 
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
