@@ -11,6 +11,7 @@ from candela.llm.credentials import find_credentials
 from candela.llm.decontaminate import benchmark_hits
 from candela.llm.jaccard import similar_documents
 from candela.llm.language import is_held_out, learn_languages, predict_languages
+from candela.llm.lines import repeated_lines
 from candela.llm.packing import pack_documents
 from candela.llm.quality import judge_quality, learn_ratios
 
@@ -74,3 +75,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     trusted = _table(spark, data_dir, "labels").where("quality = 1 and toxic = 0")
     return judge_quality(docs, learn_ratios(docs, trusted))
+
+
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its lines that match an earlier line of any document."""
+    return repeated_lines(_table(spark, data_dir, "documents"))
