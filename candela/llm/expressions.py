@@ -27,5 +27,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
+def is_blank(text: Column) -> Column:
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+
+
 def drop_characters(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")

@@ -10,6 +10,7 @@ The automata are flattened into transition tables, so many texts are parsed side
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -42,21 +43,16 @@ class Automata:
         self.width = ALPHABET + SHARED + 1
         self.tables, self.bits = [], []
         for language in self.languages:
-            codes = self.classes[np.frombuffer(samples[language].encode("utf-16-le", "replace"), np.uint16)]
+            codes = self.classes[np.frombuffer(samples[language].encode("utf-32-le"), np.uint32)]
             self.tables.append(_transitions(codes.tolist(), self.width))
             self.bits.append(float(np.log2(len(codes) + 2)))
 
     @staticmethod
     def _classes(common: list[str]) -> np.ndarray:
-        """Class of each UTF-16 unit: 0 for what is no letter."""
-        table = np.zeros(1 << 16, np.int32)
+        """Class of each code point: 0 for what is no letter."""
         place = {c: i + 1 for i, c in enumerate(common)}
-        for unit in range(1 << 16):
-            c = chr(unit)
-            if 0xD800 <= unit < 0xE000 or c.isalpha():
-                low = c.lower()[0]
-                table[unit] = place.get(low, ALPHABET + 1 + ord(low) % SHARED)
-        return table
+        return np.array([place.get(low := c.lower()[0], ALPHABET + 1 + ord(low) % SHARED) if c.isalpha() else 0
+                         for c in map(chr, range(sys.maxunicode + 1))], np.uint8)
 
     def entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(bits per character by row and language, letters by row)"""
@@ -83,10 +79,9 @@ class Automata:
     def _codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Character classes of all rows, with one blank for a run of other characters."""
         raw, ends = text_buffers(texts)
-        units = np.frombuffer(raw.tobytes().decode().encode("utf-16-le"), np.uint16)
-        width = np.where(raw < 0x80, 1, np.where(raw >= 0xF0, 2, np.where(raw >= 0xC0, 1, 0)))
-        place = np.concatenate(([0], np.cumsum(width)))[ends]
-        codes = self.classes[units]
+        points = np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)
+        place = np.concatenate(([0], np.cumsum((raw & 0xC0) != 0x80)))[ends]  # continuation bytes start none
+        codes = self.classes[points]
         keep = codes > 0
         keep[1:] |= codes[:-1] > 0
         return codes[keep], np.concatenate(([0], np.cumsum(keep)))[place]

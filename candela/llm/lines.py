@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
-from candela.llm.expressions import WHITE_SPACE, drop_characters
+from candela.llm.expressions import is_blank
 from candela.session import new_work_dir
 
 EDITS = 2
@@ -47,7 +47,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text_id, place, line, line_id) of all lines that aren't blank, from place 0."""
     return (docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.posexplode(F.split("text", "\n")))
             .withColumnsRenamed({"pos": "place", "col": "line"})
-            .where(drop_characters(F.col("line"), WHITE_SPACE) != "")
+            .where(~is_blank(F.col("line")))
             .withColumn("line_id", F.xxhash64("line")))
 
 
@@ -96,8 +96,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
              .groupBy("doc_id", "text_id").agg(F.array_sort(F.collect_set(F.struct(
                  "place", F.col("first.doc_id").alias("first_doc_id"),
                  F.col("first.place").alias("first_place")))).alias("repeated")))
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"),
-                     lambda line: drop_characters(line, WHITE_SPACE) != "")
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: ~is_blank(line))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.size(lines).alias("n_lines")).distinct()
     return (rows.alias("d").join(later.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
                                  & (F.col("d.text_id") == F.col("r.text_id")), "left")

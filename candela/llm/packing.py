@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -67,11 +68,11 @@ class WordTokenizer:
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """(ids, number of ids of each word)"""
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, place of each word's first id, number of its ids)"""
         plain = np.array([w.lower().isalpha() for w in words], bool)
-        sizes = np.zeros(len(words), np.int64)
-        rows: list[np.ndarray | None] = [None] * len(words)
+        starts, sizes = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        blocks, total = [np.zeros(0, np.uint32)], 0
         alone = np.flatnonzero(~plain).tolist()
         letters = np.flatnonzero(plain).tolist()
         for at in range(0, len(letters), 1000):  # words of letters become one closed run of tokens each
@@ -80,19 +81,23 @@ class WordTokenizer:
                                                  add_special_tokens=False).ids, np.uint32)
             ends = np.flatnonzero(self.closes[ids]) + 1
             if len(ends) == len(part) and ends[-1] == len(ids):
-                for i, row in zip(part, np.split(ids, ends[:-1]), strict=True):
-                    rows[i] = row
+                sizes[part] = np.diff(ends, prepend=0)
+                starts[part] = total + ends - sizes[part]
+                blocks.append(ids)
+                total += len(ids)
             else:
                 alone += part
         done = self.tokenizer.encode_batch_fast([words[i] for i in alone], add_special_tokens=False)
-        for i, encoding in zip(alone, done, strict=True):
-            rows[i] = np.array(encoding.ids, np.uint32)
-        sizes[:] = [len(row) for row in rows]
-        return (np.concatenate(rows) if rows else np.zeros(0, np.uint32)), sizes
+        rows = [encoding.ids for encoding in done]
+        if rows:
+            sizes[alone] = [len(row) for row in rows]
+            starts[alone] = total + np.cumsum(sizes[alone]) - sizes[alone]
+            blocks.append(np.fromiter(chain.from_iterable(rows), np.uint32))
+        return np.concatenate(blocks), starts, sizes
 
     def _learn(self, keys: np.ndarray, words: list[str]) -> None:
-        ids, sizes = self._encode(words)
-        starts = np.cumsum(sizes) - sizes + len(self.ids)
+        ids, starts, sizes = self._encode(words)
+        starts += len(self.ids)
         order = np.argsort(np.concatenate((self.keys, keys)), kind="stable")
         self.keys = np.concatenate((self.keys, keys))[order]
         self.starts = np.concatenate((self.starts, starts))[order]

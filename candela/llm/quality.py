@@ -14,12 +14,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.llm.expressions import WHITE_SPACE, bound, drop_characters, lower_ascii, words_of
+from candela.llm.expressions import WHITE_SPACE, bound, drop_characters, is_blank, lower_ascii, words_of
 
 #: Hash buckets of n-grams.
 BUCKETS = 8192
-#: Added to every count.
-SMOOTHING = 1.0
+#: n-grams of the raw corpus that count as trusted beforehand: little evidence moves a ratio little.
+PRIOR = 10_000
 #: Mean log-likelihood ratio under which a document is dropped.
 LEAST_RATIO = -0.15
 SYMBOLS = "#*$%&|<>"
@@ -51,12 +51,12 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame, documents: int = 20_000) -
         F.broadcast(sample.withColumn("trusted", F.lit(1))), "doc_id", "left")
         .select("trusted", F.explode(_buckets(words_of(lower_ascii(F.col("text"))))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
-    raw, target = [SMOOTHING] * BUCKETS, [SMOOTHING] * BUCKETS
+    raw, target = [1] * BUCKETS, [0] * BUCKETS
     for bucket, n_raw, n_target in counts:  # at most BUCKETS rows
         raw[bucket] += n_raw
         target[bucket] += n_target
-    shift = math.log(sum(raw) / sum(target))
-    return [math.log(t / r) + shift for t, r in zip(target, raw, strict=True)]
+    total, trusted_total = sum(raw), sum(target) + PRIOR
+    return [math.log((t + PRIOR * r / total) / trusted_total / (r / total)) for t, r in zip(target, raw, strict=True)]
 
 
 def _repeated_words(words: Column) -> Column:
@@ -93,7 +93,7 @@ def judge_quality(docs: DataFrame, ratios: list[float]) -> DataFrame:
     """
     weights = F.from_json(F.lit(json.dumps([round(x, 6) for x in ratios])), "array<double>")
     text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: drop_characters(line, WHITE_SPACE) != "")
+    lines = F.filter(F.split(text, "\n"), lambda line: ~is_blank(line))
     words = words_of(text)
     total = bound(_buckets(words_of(lower_ascii(text))), lambda found: F.aggregate(
         found, F.lit(0.0), lambda sum_, bucket: sum_ + F.get(weights, bucket)) / F.greatest(F.size(found), F.lit(1)))

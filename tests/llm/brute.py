@@ -72,3 +72,11 @@ def sure_secrets(text):
 
 def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def repeats(text, width=5):
+    """Whether over a fifth of the words lie in word windows that occur twice or more."""
+    w = words(text)
+    windows = [tuple(w[i:i + width]) for i in range(len(w) - width + 1)]
+    held = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(width)}
+    return 100 * len(held) > 20 * len(w)
