@@ -84,7 +84,7 @@ class MA(Feature):
                  alias: str | None = None):
         self.window = _check_window(window)
         if type not in ("simple", "exponential"):
-            raise ValueError("type must be 'simple' or 'exponential'")
+            raise ValueError(f"unknown moving average {type!r}: use simple or exponential")
         self.type = type
         self.cal_col = cal_col
         self.name = alias or f"{'SMA' if type == 'simple' else 'EMA'}_{window}"
@@ -202,6 +202,20 @@ class DMI(Feature):
     def output_names(self):
         return list(self.keep)
 
+    def _used(self) -> set[str]:
+        """The kept columns and those that they are computed from."""
+        moves = ("prev_high", "prev_low")
+        sources = {"TR": ("prev_close",), "plus_DM": moves, "minus_DM": moves, "TR_s": ("TR",),
+                   "plus_DM_s": ("plus_DM",), "minus_DM_s": ("minus_DM",), "plus_DI": ("plus_DM_s", "TR_s"),
+                   "minus_DI": ("minus_DM_s", "TR_s"), "DX": ("plus_DI", "minus_DI"), "ADX": ("DX",)}
+        used, waiting = set(), list(self.keep)
+        while waiting:
+            name = waiting.pop()
+            if name not in used:
+                used.add(name)
+                waiting += sources.get(name, ())
+        return used
+
     def parts(self, tag):
         h, lo, c = self.high_col, self.low_col, self.close_col
         n = {k: f"{tag}_{k}" for k in self.INTERMEDIATE}
@@ -228,14 +242,16 @@ class DMI(Feature):
             return F.when((down > up) & (down > 0), down).otherwise(F.lit(0.0))
 
         alpha = 1.0 / self.period
+        used = self._used()
+        natives = {"prev_high": prev(h), "prev_low": prev(lo), "prev_close": prev(c), "TR": true_range,
+                   "plus_DM": plus_dm, "minus_DM": minus_dm}
+        ewms = {"TR_s": "TR", "plus_DM_s": "plus_DM", "minus_DM_s": "minus_DM", "ADX": "DX"}
+        derived = {"plus_DI": ("pct", "plus_DM_s", "TR_s"), "minus_DI": ("pct", "minus_DM_s", "TR_s"),
+                   "DX": ("dx", "plus_DI", "minus_DI")}
         return Parts(
-            natives=[(n["prev_high"], prev(h)), (n["prev_low"], prev(lo)), (n["prev_close"], prev(c)),
-                     (n["TR"], true_range), (n["plus_DM"], plus_dm), (n["minus_DM"], minus_dm)],
-            ewms=[Ewm(n["TR_s"], alpha, n["TR"]), Ewm(n["plus_DM_s"], alpha, n["plus_DM"]),
-                  Ewm(n["minus_DM_s"], alpha, n["minus_DM"]), Ewm(n["ADX"], alpha, n["DX"])],
-            derived=[Derived(n["plus_DI"], "pct", (n["plus_DM_s"], n["TR_s"])),
-                     Derived(n["minus_DI"], "pct", (n["minus_DM_s"], n["TR_s"])),
-                     Derived(n["DX"], "dx", (n["plus_DI"], n["minus_DI"]))],
+            natives=[(n[k], make) for k, make in natives.items() if k in used],
+            ewms=[Ewm(n[k], alpha, n[x]) for k, x in ewms.items() if k in used],
+            derived=[Derived(n[k], kind, (n[a], n[b])) for k, (kind, a, b) in derived.items() if k in used],
             outputs=[(n[k], k) for k in self.keep],
             halo=1,
         )
@@ -469,6 +485,7 @@ class FeaturePipeline:
         if layout.scan and "rn" not in work.columns:
             work = number_rows(work, list(layout.series_keys), "open_time")
         segment: list[Feature] = []
+        made: set[str] = set()  # outputs of the segment: a feature that reads one starts the next
         tag = 0
 
         def flush(work, segment, tag):
@@ -486,10 +503,15 @@ class FeaturePipeline:
             if isinstance(f, SeriesFeature):
                 work = flush(work, segment, tag)
                 tag += 1
-                segment = []
+                segment, made = [], set()
                 work = run_custom(work, f, layout)
             else:
+                if made & set(f.needed_columns()):
+                    work = flush(work, segment, tag)
+                    tag += 1
+                    segment, made = [], set()
                 segment.append(f)
+                made |= set(f.output_names())
         work = flush(work, segment, tag)
         return work.select(*original, *[n for n in self.output_names() if n not in original])
 

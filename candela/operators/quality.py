@@ -202,10 +202,9 @@ def missing_bars(clean: DataFrame, as_of_ms: int) -> DataFrame:
     day = Window.partitionBy(*SERIES_KEYS, "day")
     ordered = day.orderBy(F.col("k").asc_nulls_first())
     rows = (
-        rows.withColumn("__prev", F.last("k", ignorenulls=True).over(
-            ordered.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("__next", F.first("k", ignorenulls=True).over(
-            ordered.rowsBetween(1, Window.unboundedFollowing)))
+        # Times off the grid sort first as nulls, so a neighbour is a grid point wherever one is left.
+        rows.withColumn("__prev", F.lag("k").over(ordered))
+        .withColumn("__next", F.lead("k").over(ordered))
         .withColumn("__n_grid", F.count("k").over(day))
         .withColumn("__first", F.row_number().over(ordered) == 1)
     )

@@ -8,11 +8,13 @@ a thousandth of the rows of the data they describe.
 
 from __future__ import annotations
 
+from calendar import timegm
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candela.functions.days import day_start_ms, utc_day
-from candela.functions.intervals import bars_per_day
+from candela.functions.intervals import bars_per_day, step_ms
 from candela.operators.clean import normal_symbol
 from candela.schema import DAY_MS
 
@@ -119,8 +121,28 @@ def fetch_plan(calendar: DataFrame, files: DataFrame, page_limit: int = PAGE_LIM
 
 
 def lookback_days(bar_interval: Column, max_window: int = DEFAULT_MAX_WINDOW) -> Column:
-    """Days of warm-up before a target day: ``max_window // bars_per_day + 1``."""
-    return (F.floor(F.lit(max_window) / bars_per_day(bar_interval)) + 1).cast("int")
+    """Days of warm-up before a target day: those that ``max_window`` bars take, and one more."""
+    step = step_ms(bar_interval)
+    days = F.when(step >= DAY_MS, F.ceil(F.lit(max_window) * step / F.lit(DAY_MS))).otherwise(
+        F.floor(F.try_divide(F.lit(max_window), bars_per_day(bar_interval))))
+    return (days + 1).cast("int")
+
+
+def warm_up_filter(targets: DataFrame, max_window: int = DEFAULT_MAX_WINDOW) -> Column:
+    """Candle rows that the features of ``targets`` can read, as ranges of ``open_time``.
+
+    One range for each interval, from its first target day's warm-up to the end of its last target
+    day. The ranges are literals, so they reach the scan.
+    """
+    ranges = targets.groupBy("bar_interval").agg(
+        F.min(F.date_sub("day", lookback_days(F.col("bar_interval"), max_window))).alias("first"),
+        F.max("day").alias("last")).where("first is not null").collect()
+    wanted = F.lit(False)
+    for interval, first, last in ranges:
+        start, end = (timegm(day.timetuple()) * 1000 for day in (first, last))
+        wanted |= ((F.col("bar_interval") == interval) & (F.col("open_time") >= start)
+                   & (F.col("open_time") < end + DAY_MS))
+    return wanted
 
 
 def expand_lookback(targets: DataFrame, max_window: int = DEFAULT_MAX_WINDOW) -> DataFrame:

@@ -42,8 +42,23 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     reads it, parsing the same text many times; a generator's output is
     computed once per row.
     """
-    outer = frames.select("*", F.inline(F.array(F.struct(_outer(F.col("value")).alias("__outer")))))
-    return outer.select("*", F.inline(F.array(F.struct(_kline(F.col("__outer")).alias("__k")))))
+    json = frames.select("*", F.inline(F.array(F.struct(F.try_parse_json("value").alias("__json")))))
+    kline = F.try_variant_get("__json", "$.k", "variant")
+    outer = json.select("*", F.inline(F.array(F.struct(
+        F.when(_is_object(F.col("__json")), _outer(F.col("value"))).alias("__outer"),
+        _is_object(kline).alias("__has_k"), _true_or_false(F.try_variant_get(kline, "$.x", "variant")).alias("__x")))))
+    return outer.select("*", F.inline(F.array(F.struct(
+        F.when(F.col("__has_k"), _kline(F.col("__outer"))).alias("__k"))))).drop("__json", "__has_k")
+
+
+def _is_object(json: Column) -> Column:
+    """Whether a JSON value is an object, and not a text that holds one."""
+    return F.coalesce(F.schema_of_variant(json).startswith("OBJECT"), F.lit(False))
+
+
+def _true_or_false(json: Column) -> Column:
+    """A JSON boolean; null for any other value."""
+    return F.when(F.schema_of_variant(json) == "BOOLEAN", F.try_variant_get(json, "$", "boolean"))
 
 
 def _complete(k: Column) -> Column:
@@ -53,8 +68,8 @@ def _complete(k: Column) -> Column:
     )
 
 
-def _closed(k: Column) -> Column:
-    return F.coalesce(k["x"] == F.lit("true"), F.lit(False))
+def _closed() -> Column:
+    return F.coalesce(F.col("__x"), F.lit(False))
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -73,14 +88,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         F.col("__outer")["s"].alias("raw_symbol"),
         k["i"].alias("bar_interval"),
         F.col("__outer")["E"].try_cast("bigint").alias("event_time"),
-        k["x"].try_cast("boolean").alias("is_closed"),
+        F.col("__x").alias("is_closed"),
     )
 
 
 def closed_frames(frames: DataFrame) -> DataFrame:
     """Frames whose ``k`` object has ``x`` true, unchanged; repeated texts stay."""
     parsed = parse_frames(frames)
-    return parsed.where(F.col("__k").isNotNull() & _closed(F.col("__k"))).select(
+    return parsed.where(F.col("__k").isNotNull() & _closed()).select(
         "ingest_seq", "received_at", "value")
 
 
@@ -93,7 +108,7 @@ def closed_candles(frames: DataFrame, keep: list[str] | None = None) -> DataFram
     keep = keep or []
     parsed = parse_frames(frames)
     k = F.col("__k")
-    good = parsed.where(k.isNotNull() & _closed(k) & _complete(k))
+    good = parsed.where(k.isNotNull() & _closed() & _complete(k))
     return good.select(
         *[_typed(k, f).alias(f) for f in CANDLE_FIELDS],
         normal_symbol(k["s"]).alias("symbol"),

@@ -29,8 +29,9 @@ def decode_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     # A null body carries no rows; any non-null body must be an array of rows.
     ok = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
     parsed = ok.withColumn("__rows", F.from_json("body", PAGE_ROWS, {"mode": "FAILFAST"}))
+    # The parser of rows passes over text after the array; the strict one doesn't.
     strict = F.when(
-        F.col("__rows").isNull(),
+        F.col("__rows").isNull() | F.try_parse_json("body").isNull(),
         F.raise_error(F.concat(F.lit("history page body is not an array of rows: page_id="),
                                F.col("page_id").cast("string"))),
     ).otherwise(F.col("__rows"))
@@ -40,7 +41,7 @@ def decode_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
     row = F.col("__row")
     checked = F.when(
-        F.size(row) != 12,
+        row.isNull() | (F.size(row) != 12),
         F.raise_error(F.concat(F.lit("history page row does not hold 12 values: page_id="),
                                F.col("page_id").cast("string"))),
     ).otherwise(row)
