@@ -14,8 +14,6 @@ across restarts, and a bad frame never stops the stream.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +27,10 @@ def frame_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(FRAME_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("basePath", folder).parquet(os.path.join(folder, name.replace(".parquet", "*.parquet")))
-    return reader.parquet(path)
+    # A stream reads folders or patterns. This pattern matches the one path and nothing beside it,
+    # be it a file or a folder, in any file system.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _trigger(writer, trigger: str):

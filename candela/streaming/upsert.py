@@ -7,8 +7,8 @@ number for rows that came from the stream. Each micro-batch:
 
 1. decodes closed frames and keeps, per bar, the latest arrival in the batch;
 2. reads the stored rows of the days the batch touches, through partition
-   filters built from the batch's few touched symbols, intervals and days, so
-   only those partitions are read;
+   filters built from the range of touched days, so partitions outside it are
+   not read;
 3. merges: a stream row beats a stored row, and among stream rows the larger
    ``ingest_seq`` wins. That rule compares rows, not batches, so the final
    table does not depend on how frames are split into batches, and replaying
@@ -47,8 +47,6 @@ RAW_SCHEMA = T.StructType(
     + list(CANDLE_SCHEMA.fields[12:])
 )
 TOUCHED_SCHEMA = T.StructType([CANDLE_SCHEMA["symbol"], CANDLE_SCHEMA["bar_interval"], CANDLE_SCHEMA["day"]])
-# Most distinct symbols or days of one batch turned into static partition filters.
-MAX_PRUNE_VALUES = 10_000
 
 
 def initialize_raw_table(candles: DataFrame, raw_root: str) -> None:
@@ -90,19 +88,14 @@ class DayUpsert:
     def _days_of_raw(self, days: DataFrame) -> DataFrame:
         """Raw-table rows of ``days``, reading only their partitions.
 
-        The distinct symbols, intervals and days of a batch's touched set are
-        few, so they become static partition filters (a superset of the wanted
-        partitions); the semi-join then keeps exactly the wanted days. Above
-        ``MAX_PRUNE_VALUES`` values the semi-join alone filters a full read.
+        Both sides are cut to the range from the first to the last wanted day, which prunes the
+        partitions of all others; the semi-join keeps exactly the wanted days, and prunes further
+        where Spark finds their table small enough to filter the scan with.
         """
-        raw = read_raw(self.spark, self.raw_root)
-        values = days.select(
-            F.collect_set("symbol").alias("s"), F.collect_set("bar_interval").alias("b"),
-            F.collect_set("day").alias("d")).first()
-        if max(len(values["s"]), len(values["d"])) <= MAX_PRUNE_VALUES:
-            raw = raw.where(F.col("symbol").isin(list(values["s"])) & F.col("bar_interval").isin(list(values["b"]))
-                            & F.col("day").isin(list(values["d"])))
-        return raw.join(days, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
+        first, last = days.agg(F.min("day"), F.max("day")).first()
+        between = F.col("day").between(F.lit(first), F.lit(last))
+        raw = read_raw(self.spark, self.raw_root).where(between)
+        return raw.join(days.where(between), PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
 
     def _present(self, days: DataFrame) -> DataFrame:
         """Which of ``days`` already have a partition in the raw table."""
@@ -135,10 +128,11 @@ class DayUpsert:
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
         candles = closed_candles(frames)
         latest = keep_last(candles.select(*RAW_COLUMNS), BAR_KEY, ["ingest_seq"]).checkpoint()
-        touched = latest.select(*PARTITION_KEYS).distinct().checkpoint()
+        folder = f"{self.touched_root}/batch={batch_id}"
+        latest.select(*PARTITION_KEYS).distinct().write.mode("overwrite").parquet(folder)
+        touched = self.spark.read.schema(TOUCHED_SCHEMA).parquet(folder)  # of a size that Spark knows
         merged = merge_rows(self._stored(touched), latest).checkpoint()
         write_days(merged, self.raw_root)
-        touched.write.mode("overwrite").parquet(f"{self.touched_root}/batch={batch_id}")
         if self.feature_root:
             self._refresh_features(touched)
 
