@@ -30,9 +30,9 @@ from candela.functions.days import utc_day
 from candela.functions.intervals import bars_per_day
 from candela.operators.clean import keep_last, normal_symbol
 from candela.plans.targets import DAY_KEYS
-from candela.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, DAY_MS
+from candela.schema import CANDLE_COLUMNS, DAY_MS
 from candela.sources.pages import decode_pages, in_page_day
-from candela.sources.sinks import read_days, write_days
+from candela.sources.sinks import write_days
 
 MAX_ATTEMPTS = 5
 COMPLETE_RATIO = 0.99
@@ -84,30 +84,20 @@ def run_backfill(spark: SparkSession, plan: DataFrame, pages: DataFrame, as_of:
     from candela.session import shared_dir
     shared_dir(spark)
     as_of_ms = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-    responses = target_responses(plan, pages)
-    failed = failed_days(responses)
+    # Stored once: ``pages`` may be a scan that asks an API whenever it is read.
+    responses = target_responses(plan, pages).checkpoint()
+    failed = failed_days(responses).checkpoint()
     # Decoded once and kept in the shared folder: each format's write reads it.
     bars = fetched_bars(responses, as_of_ms).join(plan.select(*DAY_KEYS, "file_type"), DAY_KEYS).checkpoint()
     for fmt, root in raw_roots.items():
         write_days(bars.where(F.col("file_type") == fmt).select(*CANDLE_COLUMNS), root, fmt)
-    written = None
-    for fmt, root in raw_roots.items():
-        back = read_days(spark, root, CANDLE_SCHEMA, fmt).select(*CANDLE_COLUMNS) if _exists(spark, root) \
-            else spark.createDataFrame([], CANDLE_SCHEMA)
-        written = back if written is None else written.unionByName(back)
+    written = bars.where(F.col("file_type").isin(list(raw_roots))).select(*CANDLE_COLUMNS)
     written_days = written.select(*DAY_KEYS).distinct()
     empty = plan.select(*DAY_KEYS).join(failed, DAY_KEYS, "left_anti").join(written_days, DAY_KEYS, "left_anti")
     alerts = day_completeness(written).where(F.coalesce(F.col("ratio") < COMPLETE_RATIO, F.lit(True)))
     return BackfillResult(written, failed, empty, alerts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 # --------------------------------------------------------------------------
 # Paged scan
 
@@ -188,14 +178,13 @@ def scan_history(plan: DataFrame, fetch: Fetch, partitions: int, pause: float =
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
+            for r in pdf.itertuples(index=False):  # yields each day, so memory holds one day's pages
                 step = parse_interval(r.bar_interval)[1] * 1000
                 rows, outcome = scan_day(fetch, r.symbol, r.bar_interval, int(r.start_ms), step,
                                          int(r.page_limit), MAX_ATTEMPTS, pause)
                 stamp = pd.Timestamp.now(tz="UTC").tz_localize(None)
-                out += [(r.symbol, r.bar_interval, r.day, *row, outcome, stamp) for row in rows]
-            yield pd.DataFrame(out, columns=_LOG_COLUMNS)
+                yield pd.DataFrame([(r.symbol, r.bar_interval, r.day, *row, outcome, stamp) for row in rows],
+                                   columns=_LOG_COLUMNS)
 
     log = plan.select(*DAY_KEYS, "start_ms", "page_limit").repartition(partitions).mapInPandas(run, SCAN_LOG_SCHEMA)
     return log.withColumn("page_id", F.xxhash64(*DAY_KEYS, "page_no", "attempt"))
@@ -227,6 +216,9 @@ def replay_scan(plan: DataFrame, pages: DataFrame) -> DataFrame:
         if day_rows.empty:
             return pd.DataFrame(columns=_LOG_COLUMNS)
         r = day_rows.iloc[0]
+        if landed.empty:  # never asked for: one row that says so, without a request
+            return pd.DataFrame([(r.symbol, r.bar_interval, r.day, *[None] * 7, "not_recorded", None)],
+                                columns=_LOG_COLUMNS)
         step = parse_interval(r.bar_interval)[1] * 1000
         rows, outcome = scan_day(replay_fetch(landed), r.symbol, r.bar_interval, int(r.start_ms), step,
                                  int(r.page_limit))

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candela.functions.days import utc_day
 from candela.operators import quality, reconcile
 from candela.operators.clean import clean_series as _clean_series
 from candela.operators.clean import dedupe_keep_last as _dedupe_keep_last
+from candela.operators.clean import normal_symbol
 from candela.operators.features import DMI, MA, MACD, FeaturePipeline, Momentum, SeriesFeature, default_features
 from candela.operators.specs import features_for_set, validate_specs
 from candela.plans import backfill as bf
@@ -103,6 +105,11 @@ def directional_indicators(spark, data_dir):
     return _pipeline(spark, data_dir, [DMI(keep=("plus_DI", "minus_DI"))], keep=())
 
 
+def dx(spark, data_dir):
+    """Directional index: how far apart the two directional indicators are, before smoothing."""
+    return _pipeline(spark, data_dir, [DMI(keep=("DX",))], keep=())
+
+
 def adx(spark, data_dir):
     return _pipeline(spark, data_dir, [DMI(keep=("ADX",))], keep=())
 
@@ -395,15 +402,23 @@ def job_quality_report(spark, data_dir):
 # Jobs
 
 
+def _target_rows(candles: DataFrame, targets: DataFrame) -> DataFrame:
+    """Features of the targets, from the candles of their days and warm-up only."""
+    return fj.target_features(_clean_series(candles.where(tg.warm_up_filter(targets))), targets)
+
+
 def _catchup_rows(t: Tables) -> DataFrame:
-    clean = _clean_series(t.candles)
-    return fj.target_features(clean, tg.feature_targets(t.stored_files))
+    return _target_rows(t.candles, tg.feature_targets(t.stored_files))
 
 
 def _refresh_rows(t: Tables) -> DataFrame:
-    clean = _clean_series(t.candles)
-    targets, _empty = fj.refresh_targets(clean, AS_OF)
-    return fj.target_features(clean, targets)
+    return _target_rows(t.candles, fj.refresh_targets(_series_days(t.candles), AS_OF)[0])
+
+
+def _series_days(candles: DataFrame) -> DataFrame:
+    """(series, day) of all stored rows, by the day of their open_time."""
+    return candles.select(normal_symbol(F.col("symbol")).alias("symbol"), "bar_interval",
+                          utc_day(F.col("open_time")).alias("day")).distinct()
 
 
 def _write_and_read(spark, rows: DataFrame, label: str) -> DataFrame:
@@ -422,8 +437,7 @@ def job_feature_refresh(spark, data_dir):
 
 def job_feature_rebuild(spark, data_dir):
     t = _t(spark, data_dir)
-    clean = _clean_series(t.candles)
-    rows = fj.target_features(clean, fj.rebuild_targets(clean, REBUILD_FIRST, REBUILD_LAST))
+    rows = _target_rows(t.candles, fj.rebuild_targets(_series_days(t.candles), REBUILD_FIRST, REBUILD_LAST))
     return _write_and_read(spark, rows, "feature-rebuild")
 
 
@@ -474,14 +488,16 @@ def job_daily_cycle(spark, data_dir):
     plan = tg.fetch_plan(_calendar(t), t.stored_files).checkpoint()
     written = _backfill(spark, data_dir, plan).written
     replaced = written.select(*tg.DAY_KEYS).distinct()
-    # The raw view and the targets feed several steps; they are computed once and kept in the
-    # shared folder, which also cuts the lineage back to the backfill.
-    clean = _clean_series(t.candles).join(replaced, tg.DAY_KEYS, "left_anti").select(*written.columns) \
-        .unionByName(_clean_series(written)).checkpoint()
     new_parquet = replaced.join(plan.where(F.col("file_type") == "parquet"), tg.DAY_KEYS, "left_semi")
     targets = tg.feature_targets(t.stored_files).unionByName(new_parquet).distinct().checkpoint()
+    days = _series_days(t.candles).unionByName(replaced).distinct()
+    refresh_targets = fj.refresh_targets(days, AS_OF)[0].checkpoint()
+    # Only what the features of these days read. It feeds both steps, so it is kept in the shared
+    # folder, which also cuts the lineage back to the backfill.
+    wanted = tg.warm_up_filter(targets.unionByName(refresh_targets))
+    clean = _clean_series(t.candles.where(wanted)).join(replaced, tg.DAY_KEYS, "left_anti") \
+        .select(*written.columns).unionByName(_clean_series(written.where(wanted))).checkpoint()
     catch = fj.target_features(clean, targets).checkpoint()
-    refresh_targets, _empty = fj.refresh_targets(clean, AS_OF)
     refresh = fj.target_features(clean, refresh_targets).checkpoint()
     feature_root = new_work_dir(spark, "daily-features")
     fj.write_features(catch, feature_root)
