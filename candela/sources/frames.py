@@ -42,7 +42,7 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     reads it, parsing the same text many times; a generator's output is
     computed once per row.
     """
-    json = frames.select("*", F.inline(F.array(F.struct(F.try_parse_json("value").alias("__json")))))
+    json = frames.select("*", F.inline(F.array(F.struct(strict_json(F.col("value")).alias("__json")))))
     kline = F.try_variant_get("__json", "$.k", "variant")
     outer = json.select("*", F.inline(F.array(F.struct(
         F.when(_is_object(F.col("__json")), _outer(F.col("value"))).alias("__outer"),
@@ -51,6 +51,15 @@ def parse_frames(frames: DataFrame) -> DataFrame:
         F.when(F.col("__has_k"), _kline(F.col("__outer"))).alias("__k"))))).drop("__json", "__has_k")
 
 
+def strict_json(text: Column) -> Column:
+    """A text that is one JSON value and nothing else; null otherwise.
+
+    The parser passes over what follows a value, but not inside an array.
+    """
+    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+
+
 def _is_object(json: Column) -> Column:
     """Whether a JSON value is an object, and not a text that holds one."""
     return F.coalesce(F.schema_of_variant(json).startswith("OBJECT"), F.lit(False))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from candela.functions.days import day_start_ms
 from candela.operators.clean import keep_last, normal_symbol
 from candela.schema import CANDLE_COLUMNS, CANDLE_FIELDS, DAY_MS, LONG_FIELDS
+from candela.sources.frames import strict_json
 
 PAGE_ROWS = "array<array<string>>"
 
@@ -31,7 +32,7 @@ def decode_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     parsed = ok.withColumn("__rows", F.from_json("body", PAGE_ROWS, {"mode": "FAILFAST"}))
     # The parser of rows passes over text after the array; the strict one doesn't.
     strict = F.when(
-        F.col("__rows").isNull() | F.try_parse_json("body").isNull(),
+        F.col("__rows").isNull() | strict_json(F.col("body")).isNull(),
         F.raise_error(F.concat(F.lit("history page body is not an array of rows: page_id="),
                                F.col("page_id").cast("string"))),
     ).otherwise(F.col("__rows"))
