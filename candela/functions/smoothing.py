@@ -98,8 +98,8 @@ def summarize_loop(x, alpha: float) -> Summary:
     return Summary(True, lead, values[lead], p, q, gap, n)
 
 
-# Rows per vectorized step; a step falls back to the loop if its coefficient
-# product could underflow.
+# Most rows per vectorized step; a step ends earlier where its coefficient
+# product gets too small to divide by.
 _CHUNK = 4096
 _TINY = 1e-200
 
@@ -109,7 +109,7 @@ def _linear_scan(coef: np.ndarray, add: np.ndarray, y0: float) -> np.ndarray:
 
     Within a chunk ``y[j] = P[j] * (y0 + sum(add[i] / P[i], i <= j))`` with
     ``P`` the running product of ``coef``. A zero coefficient (a reset) starts
-    a new segment; a chunk whose product gets too small is done row by row.
+    a new segment, and so does a product that gets too small.
     """
     m = len(coef)
     out = np.empty(m, dtype="float64")
@@ -130,13 +130,13 @@ def _linear_scan(coef: np.ndarray, add: np.ndarray, y0: float) -> np.ndarray:
                 continue
             a, c = coef[start:end], add[start:end]
         prod = np.cumprod(a)
-        if prod[-1] >= _TINY:
-            seg = prod * (y + np.cumsum(c / prod))
+        usable = int(np.searchsorted(-prod, -_TINY, "right"))
+        if usable:
+            prod = prod[:usable]
+            seg = prod * (y + np.cumsum(c[:usable] / prod))
         else:
-            seg = np.empty(end - start, dtype="float64")
-            for i in range(end - start):
-                y = a[i] * y + c[i]
-                seg[i] = y
+            seg = a[:1] * y + c[:1]
+        end = start + len(seg)
         out[start:end] = seg
         y = seg[-1]
         start = end
