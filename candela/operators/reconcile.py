@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from candela.functions.days import utc_day
 from candela.functions.intervals import interval_step_sec
-from candela.schema import BAR_KEY, CANDLE_COLUMNS, SERIES_KEYS
+from candela.operators.clean import normal_symbol
+from candela.schema import BAR_KEY, CANDLE_COLUMNS, CANDLE_FIELDS, SERIES_KEYS
 
 HOUR_MS = 3_600_000
 # Decimal used for order-independent sums of doubles.
@@ -86,15 +87,26 @@ def source_conflicts(clean: DataFrame, stream_latest: DataFrame) -> DataFrame:
     )
 
 
-def latest_bar(clean: DataFrame, stream_latest: DataFrame) -> DataFrame:
-    """Per series the bar with the greatest open_time; on a tie the stream row wins."""
-    both = clean.select(*CANDLE_COLUMNS, F.lit("stored").alias("source"), F.lit(0).alias("__rank")).unionByName(
-        stream_latest.select(*CANDLE_COLUMNS, F.lit("stream").alias("source"), F.lit(1).alias("__rank")))
-    others = [c for c in CANDLE_COLUMNS if c not in SERIES_KEYS] + ["source"]
-    best = both.groupBy(*SERIES_KEYS).agg(
-        F.max_by(F.struct(*others), F.struct("open_time", "__rank")).alias("__row"))
-    return best.select(*[F.col(f"__row.{c}").alias(c) if c not in SERIES_KEYS else F.col(c)
-                         for c in CANDLE_COLUMNS], F.col("__row.source").alias("source"))
+def latest_bar(candles: DataFrame, stream_candles: DataFrame) -> DataFrame:
+    """Per series the bar with the greatest open_time; on a tie the stream row wins.
+
+    Takes the rows as stored and as streamed. One aggregation with map-side combining picks the
+    bar: among stored versions the greatest row, as ``clean_series`` does, and among streamed ones
+    the latest arrival.
+    """
+    rest = [c for c in CANDLE_FIELDS if c != "open_time"]
+
+    def ranked(rows, source, arrival):
+        return rows.select(
+            normal_symbol(F.col("symbol")).alias("symbol"), "bar_interval",
+            F.struct("open_time", F.lit(source).alias("source"), arrival.alias("arrival"), *rest).alias("bar"))
+
+    # "stream" sorts after "stored".
+    both = ranked(candles, "stored", F.lit(None).cast("bigint")).unionByName(
+        ranked(stream_candles, "stream", F.col("ingest_seq")))
+    best = both.groupBy(*SERIES_KEYS).agg(F.max("bar").alias("bar"))
+    return best.select(*[F.col("bar")[c].alias(c) for c in CANDLE_FIELDS], *SERIES_KEYS,
+                       utc_day(F.col("bar.open_time")).alias("day"), F.col("bar.source").alias("source"))
 
 
 def union_days(candles: DataFrame, stream_candles: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ import json
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,9 @@ from candela.functions.days import utc_day
 from candela.functions.intervals import bars_per_day
 from candela.operators.clean import keep_last, normal_symbol
 from candela.plans.targets import DAY_KEYS
-from candela.schema import CANDLE_COLUMNS, DAY_MS
+from candela.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, DAY_MS
 from candela.sources.pages import decode_pages, in_page_day
-from candela.sources.sinks import write_days
+from candela.sources.sinks import read_days, write_days, write_report
 
 MAX_ATTEMPTS = 5
 COMPLETE_RATIO = 0.99
@@ -79,8 +80,12 @@ def day_completeness(bars: DataFrame) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, plan: DataFrame, pages: DataFrame, as_of: dt.datetime,
-                 raw_roots: dict[str, str]) -> BackfillResult:
-    """Fetch the planned days from ``pages`` and write them under ``raw_roots[file_type]``."""
+                 raw_roots: dict[str, str], report_root: str | None = None) -> BackfillResult:
+    """Fetch the planned days from ``pages`` and write them under ``raw_roots[file_type]``.
+
+    The days that failed, were empty or are incomplete are also written to the tables ``failed``,
+    ``empty`` and ``alerts`` of ``report_root``, a new folder for each run, where one is given.
+    """
     from candela.session import shared_dir
     shared_dir(spark)
     as_of_ms = int(as_of.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -95,9 +100,17 @@ def run_backfill(spark: SparkSession, plan: DataFrame, pages: DataFrame, as_of:
     written_days = written.select(*DAY_KEYS).distinct()
     empty = plan.select(*DAY_KEYS).join(failed, DAY_KEYS, "left_anti").join(written_days, DAY_KEYS, "left_anti")
     alerts = day_completeness(written).where(F.coalesce(F.col("ratio") < COMPLETE_RATIO, F.lit(True)))
+    if report_root is not None:
+        write_report(report_root, failed=failed, empty=empty, alerts=alerts)
     return BackfillResult(written, failed, empty, alerts)
 
 
+def finished_days(spark: SparkSession, raw_roots: dict[str, str]) -> DataFrame:
+    """Days of the raw tables that hold all their bars. Only rows are counted; no column is read."""
+    counts = [day_completeness(read_days(spark, root, CANDLE_SCHEMA, fmt)) for fmt, root in raw_roots.items()]
+    return reduce(DataFrame.unionByName, counts).where(F.col("ratio") >= COMPLETE_RATIO).select(*DAY_KEYS).distinct()
+
+
 # --------------------------------------------------------------------------
 # Paged scan
 

@@ -29,7 +29,7 @@ from candela.session import new_work_dir
 from candela.sources import files as fl
 from candela.sources import frames as fr
 from candela.sources import pages as pg
-from candela.sources.sinks import read_days
+from candela.sources.sinks import read_days, write_report
 from candela.sources.tables import Tables
 from candela.sources.watchlist import day_calendar as _day_calendar
 from candela.sources.watchlist import interval_steps, validate_watchlist
@@ -192,7 +192,11 @@ def completeness_rollup(spark, data_dir):
 
 
 def candle_validation(spark, data_dir):
-    return quality.split_valid(_t(spark, data_dir).candles)[1]
+    """Rows that break a rule, from the table ``quarantine``; the table ``passed`` beside it has the rest."""
+    passed, failing = quality.split_valid(_t(spark, data_dir).candles)
+    root = new_work_dir(spark, "candle-validation")
+    write_report(root, passed=passed, quarantine=failing)
+    return spark.read.schema(failing.schema).parquet(f"{root}/quarantine")
 
 
 def duplicate_key_report(spark, data_dir):
@@ -259,7 +263,13 @@ def decode_frames(spark, data_dir):
 
 
 def frame_quarantine(spark, data_dir):
-    return fr.frame_problems(_t(spark, data_dir).kline_frames)
+    """Bad frames with their reasons, from the table ``quarantine``; ``counts`` beside it sums them up."""
+    problems = fr.frame_problems(_t(spark, data_dir).kline_frames)
+    root = new_work_dir(spark, "frame-quarantine")
+    write_report(root, quarantine=problems)
+    stored = spark.read.schema(problems.schema).parquet(f"{root}/quarantine")
+    write_report(root, counts=fr.problem_counts(stored))
+    return stored
 
 
 def dedupe_keep_last(spark, data_dir):
@@ -273,7 +283,7 @@ def union_days(spark, data_dir):
 
 def latest_bar(spark, data_dir):
     t = _t(spark, data_dir)
-    return reconcile.latest_bar(_clean_series(t.candles), _dedupe_keep_last(_stream_candles(t)))
+    return reconcile.latest_bar(t.candles, _stream_candles(t))
 
 
 def source_conflicts(spark, data_dir):
@@ -379,6 +389,8 @@ def lookback_expand(spark, data_dir):
 
 
 def job_quality_report(spark, data_dir):
+    """The report per day, from the table ``days``. Beside it, ``alerts`` has the days without rows or
+    with too few, and ``pending`` counts the days to fetch or rebuild per series and reason."""
     t = _t(spark, data_dir)
     calendar = _calendar(t)
     per_day = quality.calendar_completeness(calendar, t.candles)
@@ -394,8 +406,13 @@ def job_quality_report(spark, data_dir):
                              | (F.col("feature_bytes") < F.col("raw_bytes") * tg.STALE_FRACTION)), "features")
         .otherwise("none")
     )
-    return joined.select(*tg.DAY_KEYS, "n_rows", "expected", "ratio", "raw_bytes", "feature_bytes", "status",
-                         action.alias("action"))
+    report = joined.select(*tg.DAY_KEYS, "n_rows", "expected", "ratio", "raw_bytes", "feature_bytes", "status",
+                           action.alias("action"))
+    root = new_work_dir(spark, "quality-report")
+    write_report(root, days=report, pending=tg.pending_summary(calendar, t.stored_files))
+    stored = spark.read.schema(report.schema).parquet(f"{root}/days")
+    write_report(root, alerts=stored.where("status <> 'ok'"))
+    return stored
 
 
 # ----------------------------------------------------------------------------
@@ -412,7 +429,10 @@ def _catchup_rows(t: Tables) -> DataFrame:
 
 
 def _refresh_rows(t: Tables) -> DataFrame:
-    return _target_rows(t.candles, fj.refresh_targets(_series_days(t.candles), AS_OF)[0])
+    """Yesterday's feature rows. Series without rows on that day are written to the table ``empty_series``."""
+    targets, empty = fj.refresh_targets(_series_days(t.candles), AS_OF)
+    write_report(new_work_dir(t.spark, "feature-refresh-report"), empty_series=empty)
+    return _target_rows(t.candles, targets)
 
 
 def _series_days(candles: DataFrame) -> DataFrame:
@@ -451,11 +471,15 @@ def sink_features(spark, data_dir):
     return read_days(spark, root, first.schema).select(*first.columns)
 
 
-def _backfill(spark, data_dir, plan: DataFrame | None = None) -> bf.BackfillResult:
+def _raw_roots(spark) -> dict[str, str]:
+    return {"parquet": new_work_dir(spark, "raw-parquet"), "csv": new_work_dir(spark, "raw-csv")}
+
+
+def _backfill(spark, data_dir, plan: DataFrame | None = None, roots: dict[str, str] | None = None) -> bf.BackfillResult:
     t = _t(spark, data_dir)
     plan = plan if plan is not None else tg.fetch_plan(_calendar(t), t.stored_files)
-    roots = {"parquet": new_work_dir(spark, "raw-parquet"), "csv": new_work_dir(spark, "raw-csv")}
-    return bf.run_backfill(spark, plan, t.history_pages, AS_OF, roots)
+    return bf.run_backfill(spark, plan, t.history_pages, AS_OF, roots or _raw_roots(spark),
+                           new_work_dir(spark, "backfill-report"))
 
 
 def job_backfill(spark, data_dir):
@@ -469,12 +493,27 @@ def history_scan(spark, data_dir):
 
 
 def backfill_restart(spark, data_dir):
-    """Targets of a second backfill run after a first one: only days still not written."""
+    """Two backfills into the same tables: the days that each run fetched, and the rows it wrote.
+
+    The second one lists the stored files anew, so it leaves the days alone that the first one
+    finished. It asks again for those that failed, were empty or are incomplete.
+    """
     t = _t(spark, data_dir)
-    plan = tg.fetch_plan(_calendar(t), t.stored_files).checkpoint()
-    first = _backfill(spark, data_dir, plan)
-    done = first.written.select(*tg.DAY_KEYS).distinct()
-    return plan.join(done, tg.DAY_KEYS, "left_anti")
+    calendar, roots = _calendar(t), _raw_roots(spark)
+    plan = tg.fetch_plan(calendar, t.stored_files).checkpoint()
+    runs = [_fetched(plan, _backfill(spark, data_dir, plan, roots), 1)]
+    written = fl.stored_partitions(*(fl.table_files(spark, root, "raw") for root in roots.values()))
+    kept = fl.stored_partitions(t.stored_files).join(written, [*tg.DAY_KEYS, "layer", "ext"], "left_anti")
+    again = tg.fetch_plan(calendar, fl.stored_partitions(kept, written),
+                          finished=bf.finished_days(spark, roots)).checkpoint()
+    runs.append(_fetched(again, _backfill(spark, data_dir, again, roots), 2))
+    return runs[0].unionByName(runs[1])
+
+
+def _fetched(plan: DataFrame, result: bf.BackfillResult, run: int) -> DataFrame:
+    counts = result.written.groupBy(*tg.DAY_KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
+    return plan.select(*tg.DAY_KEYS, "reason").join(counts, tg.DAY_KEYS, "left").select(
+        F.lit(run).alias("run"), *tg.DAY_KEYS, "reason", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def job_daily_cycle(spark, data_dir):

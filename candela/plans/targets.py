@@ -107,10 +107,17 @@ def pending_summary(calendar: DataFrame, files: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
-def fetch_plan(calendar: DataFrame, files: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
-    """One request window per target day, with the reason it is fetched."""
+def fetch_plan(calendar: DataFrame, files: DataFrame, page_limit: int = PAGE_LIMIT,
+               finished: DataFrame | None = None) -> DataFrame:
+    """One request window per target day, with the reason it is fetched.
+
+    ``finished`` lists days known to hold all their bars. They are left alone however small their
+    files are, as those of long intervals always are.
+    """
     missing = missing_raw_days(calendar, files).withColumn("reason", F.lit("missing"))
     small = undersized_raw_days(calendar, files).select(*DAY_KEYS).withColumn("reason", F.lit("undersized"))
+    if finished is not None:
+        small = small.join(finished, DAY_KEYS, "left_anti")
     targets = missing.unionByName(small).join(calendar, DAY_KEYS)
     start = day_start_ms(F.col("day"))
     return targets.select(

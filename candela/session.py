@@ -57,8 +57,9 @@ def ship_package(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is the session's checkpoint directory. Where none is set (as in local
-    tests), a new folder is made and set as the checkpoint directory.
+    It is the session's checkpoint directory. Where none is set, a local session
+    gets a new folder; on a cluster that is an error, as executors and driver share
+    no local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -66,6 +67,8 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="candela-checkpoint-"))
         current = sc.getCheckpointDir()

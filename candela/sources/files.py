@@ -5,10 +5,16 @@ with layer ``raw`` or ``features`` and ext ``parquet`` or ``csv``; the ``1s``
 series is filed by hour. A listing can come from any source with ``path``
 and ``size_bytes`` columns, for example Spark's ``binaryFile`` reader
 (``list_files``) or a catalog export.
+
+Tables that the sinks wrote have one folder per (symbol, interval, day) instead;
+``table_files`` lists them. Work finding accepts either listing, or both together
+through ``stored_partitions``.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +52,18 @@ def partition_names(files: DataFrame) -> DataFrame:
     )
 
 
+PARTITION_FILE_COLUMNS = ["layer", "symbol", "bar_interval", "day", "ext", "size_bytes"]
+
+
 def valid_partition_files(files: DataFrame) -> DataFrame:
-    return partition_names(files).where("valid")
+    """The partition of each file with a valid name; a listing without paths has them already."""
+    return partition_names(files).where("valid") if "path" in files.columns else files
+
+
+def stored_partitions(*listings: DataFrame) -> DataFrame:
+    """One row per file of all listings, whether of named day files or of the sinks' tables."""
+    parts = [valid_partition_files(files).select(*PARTITION_FILE_COLUMNS) for files in listings]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def partition_inventory(files: DataFrame, candles: DataFrame) -> DataFrame:
@@ -92,27 +108,29 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-
 HIVE_PATTERN = r"symbol=([^/]+)/bar_interval=([^/]+)/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.(parquet|csv)$"
 
 
-def table_inventory(spark: SparkSession, root: str, layer: str) -> DataFrame:
-    """Inventory of a day-partitioned table written by the sinks, in ``partition_inventory``'s layout.
-
-    Reads file metadata only (``binaryFile`` with its content pruned): one row
-    per (symbol, bar_interval, day) with its files, summed bytes and formats.
-    ``n_rows`` is null; row counts come from the data itself where needed.
-    """
+def table_files(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """One row per file of a day-partitioned table written by the sinks, from file metadata only."""
     listed = list_files(spark, root).where(F.col("path").rlike(HIVE_PATTERN))
 
     def part(i):
         return F.regexp_extract("path", HIVE_PATTERN, i)
 
-    files = listed.select(
-        F.url_decode(part(1)).alias("symbol"), F.url_decode(part(2)).alias("bar_interval"),
-        F.to_date(part(3)).alias("day"), part(4).alias("ext"), "size_bytes",
-    )
-    return files.groupBy("symbol", "bar_interval", "day").agg(
+    return listed.select(
+        F.lit(layer).alias("layer"), F.url_decode(part(1)).alias("symbol"),
+        F.url_decode(part(2)).alias("bar_interval"), F.to_date(part(3)).alias("day"), part(4).alias("ext"),
+        "size_bytes")
+
+
+def table_inventory(spark: SparkSession, root: str, layer: str) -> DataFrame:
+    """Inventory of a day-partitioned table written by the sinks, in ``partition_inventory``'s layout.
+
+    One row per (symbol, bar_interval, day) with its files, summed bytes and formats. ``n_rows`` is
+    null; row counts come from the data itself where needed.
+    """
+    return table_files(spark, root, layer).groupBy("symbol", "bar_interval", "day").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("size_bytes").alias("size_bytes"),
         F.array_join(F.array_sort(F.collect_set("ext")), ",").alias("formats"),
     ).select(F.lit(layer).alias("layer"), "symbol", "bar_interval", "day", "n_files", "size_bytes", "formats",

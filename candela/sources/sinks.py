@@ -43,6 +43,12 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet",
     writer.format(fmt).save(path)
 
 
+def write_report(root: str, **tables: DataFrame) -> None:
+    """Write what a job has to report, one Parquet table each, into the new folder ``root``."""
+    for name, table in tables.items():
+        table.write.parquet(f"{root.rstrip('/')}/{name}")
+
+
 def read_days(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table with an explicit schema (partition columns included)."""
     check_format(fmt)

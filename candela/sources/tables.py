@@ -9,9 +9,10 @@ Catalyst prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.schema import CANDLE_SCHEMA, FRAME_SCHEMA
+from candela.schema import CANDLE_FIELDS_SCHEMA, CANDLE_SCHEMA, FRAME_SCHEMA
 from candela.session import ship_package
 
 HISTORY_PAGES_SCHEMA = T.StructType([
@@ -63,6 +64,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_day_files(spark: SparkSession, root: str, bar_interval: str, fmt: str = "parquet") -> DataFrame:
+    """Candles of one interval stored as ``<root>/<YYYY>/<SYMBOL>_<YYYYMMDD>[_<HH>].<fmt>``.
+
+    Symbol and day stand only in the file names, and are taken from there. Files with other names
+    are left out. The number fields may be stored in any numeric type.
+    """
+    reader = spark.read.format(fmt).option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{fmt}")
+    if fmt == "csv":
+        reader = reader.option("header", True).schema(CANDLE_FIELDS_SCHEMA)
+    name = F.col("_metadata.file_name")
+    pattern = rf"^([^_]+)_([0-9]{{8}})(_[0-9]{{2}})?\.{fmt}$"
+    day = F.try_to_timestamp(F.regexp_extract(name, pattern, 2), F.lit("yyyyMMdd")).cast("date")
+    return reader.load(root).where(name.rlike(pattern)).select(
+        *[F.col(field.name).cast(field.dataType) for field in CANDLE_FIELDS_SCHEMA],
+        F.upper(F.regexp_extract(name, pattern, 1)).alias("symbol"), F.lit(bar_interval).alias("bar_interval"),
+        day.alias("day")).where("day is not null")
+
+
 class Tables:
     """Lazy access to the tables of one data folder."""
 
