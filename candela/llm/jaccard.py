@@ -200,16 +200,21 @@ def _may_link(percent: int) -> Column:
             & (differ * (100 + percent) <= sizes * (100 - percent)))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are as similar as asked, first by sketch, then by shingle."""
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The pairs (a, b) whose sets are as similar as asked, first by sketch, then by shingle.
+
+    What the sketches leave is stored, so that Spark knows how little it is before it would shuffle
+    the shingles of all sets. Only those of the pairs left are moved.
+    """
     small = sets.drop("elements")
-    near = (pairs.join(small.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(small.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_link(percent))
-            .select("a", "b"))
+    near = _stored(pairs.join(small.alias("x"), F.col("a") == F.col("x.set_id"))
+                   .join(small.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_link(percent))
+                   .select("a", "b"), folder)
     full = sets.select("set_id", "size", "elements")
     common = F.size(F.array_intersect("x.elements", "y.elements"))
     return (near.join(full.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(full.alias("y"), F.col("b") == F.col("y.set_id"))
+            .join(full.join(near.select(F.col("b").alias("set_id")), "set_id", "left_semi").alias("y"),
+                  F.col("b") == F.col("y.set_id"))
             .where(common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent)
             .select("a", "b"))
 
@@ -239,8 +244,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         .where("low < high").select("signature", "set_id", "members").distinct(),
         f"{folder}/shared")
 
-    owners = (profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-              .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
+    owners = _stored(  # before the join with the texts, so that its size is known there
+        profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
+        .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), f"{folder}/owners")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).cast("int")
     buckets = owners.select(bucket.alias("bucket")).distinct()  # at most ID_BUCKETS integers
     sets = _stored(
@@ -254,7 +260,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     to_leader = (shared.join(leaders, "signature").where("set_id <> leader")
                  .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b"))
                  .distinct())
-    links = _stored(_linked(to_leader, sets, percent), f"{folder}/leader-links")
+    links = _stored(_linked(to_leader, sets, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
     joined = connected_components(links)
 
     label = F.coalesce("component", "set_id")
@@ -267,7 +273,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") < F.col("y.set_id"))
         & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = _stored(_linked(pairs, sets, percent), f"{folder}/pair-links")
+    more = _stored(_linked(pairs, sets, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
     joined = connected_components(links.unionByName(more))
 
     classes = (profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
