@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,23 +46,44 @@ SKETCH_WORDS = 16
 ID_BUCKETS = 1 << 20
 
 
-def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """Each text's sorted distinct shingle hashes. A text of fewer words is one shingle."""
-    words, first = hash_words(texts, NON_SPACE)
-    shingles = window_hashes(words, width)
-    for start, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-        if end - start >= width:
-            yield np.unique(shingles[start:end - width + 1])
-        elif end > start:
-            yield window_hashes(words[start:end], end - start)
-        else:
-            yield np.zeros(0, _U)
+class ShingleSets(NamedTuple):
+    """Sorted distinct shingle hashes of many texts in one array, and where each text's begin (one more at the end)."""
+
+    elements: np.ndarray
+    first: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.first)
 
+    def keys(self) -> np.ndarray:
+        """64-bit identity of each set."""
+        sums = np.concatenate((np.zeros(1, _U), np.cumsum(mix(self.elements))))
+        return mix(sums[self.first[1:]] - sums[self.first[:-1]] + self.sizes.astype(_U)).view(np.int64)
 
-def set_key(elements: np.ndarray) -> int:
-    """64-bit identity of a set."""
-    total = mix(elements).sum(dtype=_U) + _U(len(elements))
-    return int(mix(np.array([total], _U)).view(np.int64)[0])
+    def of_rows(self, rows: np.ndarray) -> ShingleSets:
+        """The sets of the given rows, in that order."""
+        sizes = self.sizes[rows]
+        first = np.concatenate(([0], np.cumsum(sizes)))
+        return ShingleSets(self.elements[np.arange(first[-1]) + np.repeat(self.first[rows] - first[:-1], sizes)], first)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
+    """The shingles of each text. A text of fewer words is one shingle."""
+    words, first = hash_words(texts, NON_SPACE)
+    shingles = np.concatenate((window_hashes(words, width), np.zeros(min(len(words), width - 1), _U)))
+    count = np.diff(first)
+    for row in np.flatnonzero((count > 0) & (count < width)).tolist():
+        shingles[first[row]] = window_hashes(words[first[row]:first[row + 1]], int(count[row]))[0]
+    ends = first[:-1] + np.where(count >= width, count - width + 1, np.minimum(count, 1))
+    distinct = np.zeros(len(words), bool)
+    for start, end in zip(first[:-1].tolist(), ends.tolist(), strict=True):
+        shingles[start:end].sort()
+        distinct[start:end] = True
+    distinct[1:] &= shingles[1:] != shingles[:-1]
+    begins = first[:-1][count > 0]
+    distinct[begins] = True
+    return ShingleSets(shingles[distinct], np.concatenate(([0], np.cumsum(distinct)))[first])
 
 
 def bands(percent: int) -> np.ndarray:
@@ -72,63 +94,72 @@ def bands(percent: int) -> np.ndarray:
     return np.array(lows)
 
 
-def signatures(elements: np.ndarray, percent: int, lows: np.ndarray) -> np.ndarray:
-    """The signatures of a set, in its own band and, if it can have partners there, the next."""
-    size = len(elements)
-    partner = size * 100 // percent
-    band, found = int(np.searchsorted(lows, size, "right")) - 1, []
-    while size and lows[band] <= partner:
-        top = int(lows[band + 1]) - 1
-        differ = _difference(size + min(partner, top), percent)
-        if differ:
-            found.append(_enumerate(elements, band, _difference(2 * top, percent), differ))
-        band += 1
-    return np.concatenate(found) if found else np.zeros(0, _U)
-
-
-def _difference(sizes: int, percent: int) -> int:
+def signatures(sets: ShingleSets, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(signature, row of its set): those of each set's own band and, if it can have partners there, the next."""
+    lows, sizes = bands(percent), sets.sizes
+    partner = sizes * 100 // percent
+    band, found = np.searchsorted(lows, sizes, "right") - 1, []
+    rows = np.flatnonzero(sizes)
+    while len(rows):
+        top = lows[band[rows] + 1] - 1
+        differ = _difference(sizes[rows] + np.minimum(partner[rows], top), percent)
+        some = differ > 0
+        found += _enumerate(sets, rows[some], band[rows[some]], _difference(2 * top[some], percent), differ[some])
+        band[rows] += 1
+        rows = rows[lows[band[rows]] <= partner[rows]]
+    return (np.concatenate([s for s, _ in found] or [np.zeros(0, _U)]),
+            np.concatenate([row for _, row in found] or [np.zeros(0, np.int64)]))
+
+
+def _difference(sizes: np.ndarray, percent: int) -> np.ndarray:
     """Most elements in which two linked sets differ whose sizes add up to ``sizes``."""
     return sizes * (100 - percent) // (100 + percent)
 
 
-def _enumerate(elements: np.ndarray, band: int, widest: int, differ: int) -> np.ndarray:
+def _enumerate(sets: ShingleSets, rows: np.ndarray, band: np.ndarray, widest: np.ndarray, differ: np.ndarray
+               ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Signatures in one band for each of the rows, which have enough groups once ``needed`` of them tell something."""
     needed = differ // (TOLERATED + 1) + 1
-    groups = int((widest // (TOLERATED + 1) + 1) * 1.1) + 1
-    found, split, done = [], 0, False
-    while not done:
-        spread = mix(elements + _U(band << 16 | split))
-        part = ((spread >> _U(32)) * _U(groups * PARTS) >> _U(32)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        part, spread = part[order], mix(spread[order] + _U(1))
-        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
-        sums = np.zeros(groups * PARTS, _U)
-        sums[part[starts]] = np.add.reduceat(spread, starts)
-        sums = sums.reshape(groups, PARTS)
-        telling = np.cumsum((sums != 0).sum(1) > TOLERATED)
-        done = telling[-1] >= needed
-        sums = sums[:np.searchsorted(telling, needed) + 1] if done else sums
-        place = np.arange(len(sums), dtype=_U) * _U(64)
+    groups = ((widest // (TOLERATED + 1) + 1) * 1.1).astype(np.int64) + 1
+    split = 0
+    while len(rows):
+        elements, first = sets.of_rows(rows)
+        size = np.diff(first)
+        start = np.cumsum(groups) - groups
+        spread = mix(elements + np.repeat((band << 16 | split).astype(_U), size))
+        part = ((spread >> _U(32)) * np.repeat((groups * PARTS).astype(_U), size) >> _U(32)).astype(np.int64)
+        sums = np.zeros(int(groups.sum()) * PARTS, _U)
+        np.add.at(sums, part + np.repeat(start * PARTS, size), mix(spread + _U(1)))
+        sums = sums.reshape(-1, PARTS)
+
+        telling = (sums != 0).sum(1) > TOLERATED
+        seen = np.concatenate(([0], np.cumsum(telling)))
+        before = seen[:-1] - np.repeat(seen[start], groups)
+        used = np.flatnonzero(before < np.repeat(needed, groups))
+        owner = np.repeat(np.arange(len(rows)), groups)[used]
+        place, sums = (used - start[owner]).astype(_U) * _U(64), sums[used]
         for i, subset in enumerate(combinations(range(PARTS), PARTS - TOLERATED)):
-            chosen = sums[:, subset]
-            total = place + _U(i)
-            for j in range(len(subset)):
-                total = mix(total + chosen[:, j])
-            found.append(total[(chosen != 0).any(1)])
+            total, filled = place + _U(i), np.zeros(len(used), bool)
+            for j in subset:
+                total = mix(total + sums[:, j])
+                filled |= sums[:, j] != 0
+            yield total[filled], rows[owner[filled]]
+
+        short = seen[start + groups] - seen[start] < needed
+        rows, band, needed, groups = rows[short], band[short], needed[short], groups[short]
         split += 1
-    return np.concatenate(found)
 
 
-def _sketch(elements: np.ndarray) -> np.ndarray:
+def _sketches(sets: ShingleSets) -> np.ndarray:
     """Parity of the number of elements hashed to each bit: sets differ in no fewer elements."""
     bits = SKETCH_WORDS * 64
-    odd = np.bincount((mix(elements) % _U(bits)).astype(np.int64), minlength=bits) & 1
+    place = (mix(sets.elements) % _U(bits)).astype(np.int64) + np.repeat(np.arange(len(sets.sizes)) * bits, sets.sizes)
+    odd = np.bincount(place, minlength=len(sets.sizes) * bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _rows(values: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)])
-    flat = np.concatenate(values).view(np.int64) if values else np.zeros(0, np.int64)
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))
+def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values.view(np.int64)))
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
@@ -136,11 +167,10 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            sets = list(shingle_sets(batch.column("text"), width))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
-            ], ["doc_id", "n_shingles", "set_id"])
+            sets = shingle_sets(batch.column("text"), width)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sets.sizes), pa.array(sets.keys(), mask=sets.sizes == 0)],
+                ["doc_id", "n_shingles", "set_id"])
 
     return docs.mapInArrow(run, f"doc_id {_id_type(docs)}, n_shingles long, set_id long")
 
@@ -149,18 +179,15 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(signature, set_id), once for each distinct set of a partition."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, lows = set(), bands(percent)
-        for batch in text_slices(batches, "text"):
-            found, owners = [np.zeros(0, _U)], [np.zeros(0, np.int64)]
-            for elements in shingle_sets(batch.column("text"), width):
-                key = set_key(elements)
-                if key not in seen:
-                    seen.add(key)
-                    found.append(signatures(elements, percent, lows))
-                    owners.append(np.full(len(found[-1]), key))
+        seen: set[int] = set()
+        for batch in text_slices(batches, "text", 2 << 20):
+            sets = shingle_sets(batch.column("text"), width)
+            keys, rows = np.unique(sets.keys(), return_index=True)
+            new = np.array([key not in seen for key in keys.tolist()], bool)
+            seen.update(keys[new].tolist())
+            found, owner = signatures(sets.of_rows(rows[new]), percent)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))],
-                ["signature", "set_id"])
+                [pa.array(found.view(np.int64)), pa.array(keys[new][owner])], ["signature", "set_id"])
 
     return docs.select("text").mapInArrow(run, "signature long, set_id long")
 
@@ -170,11 +197,11 @@ def _elements(docs: DataFrame, width: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2 << 20):
-            sets = [s for s in shingle_sets(batch.column("text"), width) if len(s)]
+            sets = shingle_sets(batch.column("text"), width)
+            sets = sets.of_rows(np.flatnonzero(sets.sizes))
             yield pa.RecordBatch.from_arrays([
-                pa.array([set_key(s) for s in sets], pa.int64()),
-                pa.array([len(s) for s in sets], pa.int64()),
-                _rows(sets), _rows([_sketch(s) for s in sets]),
+                pa.array(sets.keys()), pa.array(sets.sizes), _lists(*sets),
+                _lists(_sketches(sets), np.arange(len(sets.sizes) + 1) * SKETCH_WORDS),
             ], ["set_id", "size", "elements", "sketch"])
 
     return docs.select("text").mapInArrow(
