@@ -218,6 +218,18 @@ def _stored(frame: DataFrame, folder: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def _thinned(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """``rows`` less most of those whose key isn't wanted, so that a join by key moves fewer of them.
+
+    At most ID_BUCKETS integers are broadcast, whatever the size of either side.
+    """
+    def bucket(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(ID_BUCKETS)).cast("int")
+
+    buckets = wanted.select(bucket(wanted_key).alias("bucket")).distinct()
+    return rows.join(F.broadcast(buckets), bucket(key) == F.col("bucket"), "left_semi")
+
+
 def _may_link(percent: int) -> Column:
     """Whether the sizes and sketches of the sides x and y leave room for a link."""
     differ = sum((F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i))))
@@ -239,9 +251,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> Dat
                    .select("a", "b"), folder)
     full = sets.select("set_id", "size", "elements")
     common = F.size(F.array_intersect("x.elements", "y.elements"))
-    return (near.join(full.alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(full.join(near.select(F.col("b").alias("set_id")), "set_id", "left_semi").alias("y"),
-                  F.col("b") == F.col("y.set_id"))
+    return (near.join(_thinned(full, "set_id", near, "a").alias("x"), F.col("a") == F.col("x.set_id"))
+            .join(_thinned(full, "set_id", near, "b").alias("y"), F.col("b") == F.col("y.set_id"))
             .where(common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent)
             .select("a", "b"))
 
@@ -274,12 +285,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     owners = _stored(  # before the join with the texts, so that its size is known there
         profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), f"{folder}/owners")
-    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).cast("int")
-    buckets = owners.select(bucket.alias("bucket")).distinct()  # at most ID_BUCKETS integers
     sets = _stored(
-        _elements(docs.join(F.broadcast(buckets), bucket == F.col("bucket"), "left_semi")
-                  .join(owners, "doc_id", "left_semi"), width).dropDuplicates(["set_id"]),
-        f"{folder}/sets")
+        _elements(_thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi"), width)
+        .dropDuplicates(["set_id"]), f"{folder}/sets")
 
     weights = shared.groupBy("set_id").agg(F.sum("members").alias("weight"))
     leaders = (shared.join(weights, "set_id").groupBy("signature")
