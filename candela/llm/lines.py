@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
 from candela.llm.expressions import is_blank
+from candela.llm.jaccard import similar_documents
 from candela.session import new_work_dir
 
 EDITS = 2
 #: Lines of fewer characters match only if equal: a few edits would make them another line.
 LEAST_CHARACTERS = 24
-#: Share of repeated lines above which a document is a copy as a whole.
-MOSTLY_REPEATED = 0.5
 #: Buckets of line hashes that are broadcast to thin out a scan before its exact join.
 ID_BUCKETS = 1 << 20
 
@@ -103,14 +102,25 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
             .select("d.doc_id", "d.text_id", "n_lines", F.coalesce("repeated", F.array()).alias("repeated")))
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def _near_copies(docs: DataFrame) -> DataFrame:
+    """(text_id) of the texts that are as good as the text of another row."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    groups = similar_documents(texts, width=5, percent=80).groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
+    return (groups.where("n > 1 or doc_id <> component_id")
+            .select(F.explode(F.array("doc_id", "component_id")).alias("text_id")).distinct())
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, spare_copies: bool = True) -> DataFrame:
     """``docs`` with the repeated lines taken out of the texts, all rows and other columns unchanged.
 
-    A text is left whole if over ``MOSTLY_REPEATED`` of its lines are repeated: that is a copy of
-    another document rather than a document with boilerplate, and for a document-level join to judge.
+    With ``spare_copies``, a text that is a near copy of another one (five-word shingles, similarity
+    0.8 or more) is left whole, for a document-level join to judge. Where such a join has gone
+    before, there is none to spare.
     """
-    found = repeated_lines(docs, edits).where((F.size("repeated") > 0) & (
-        F.size("repeated") <= F.col("n_lines") * MOSTLY_REPEATED)).select(
+    found = repeated_lines(docs, edits).where(F.size("repeated") > 0)
+    if spare_copies:
+        found = found.join(_near_copies(docs), "text_id", "left_anti")
+    found = found.select(
         F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), F.col("repeated.place").alias("_places"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_places", i))
     text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
