@@ -285,8 +285,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     owners = _stored(  # before the join with the texts, so that its size is known there
         profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
         .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), f"{folder}/owners")
-    sets = _stored(
-        _elements(_thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi"), width)
+    owned = _thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi")
+    sets = _stored(  # a null id finds no owner in a join, so such rows all count
+        _elements(owned.unionByName(docs.where("doc_id is null")), width)
         .dropDuplicates(["set_id"]), f"{folder}/sets")
 
     weights = shared.groupBy("set_id").agg(F.sum("members").alias("weight"))
