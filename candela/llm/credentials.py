@@ -32,7 +32,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _IDENT = re.compile(
     r"""(?:client_?id|access_?key_?id|account_?id|user_?name)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{4,})""",
     re.IGNORECASE | re.ASCII)
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,128}(?![A-Za-z0-9+/_-])")
+_KEY = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}(?![A-Za-z0-9+/_-])")
 _ENDPOINT = re.compile(r"""(?:https?|jdbc:[a-z]+|postgres|mysql|amqp)://[^\s"'<>]+""")
 _BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
 
