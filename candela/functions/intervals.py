@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # Seconds per unit letter.
 UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600, "d": 86400}
 
-_PATTERN = re.compile(r"^([0-9]+)([smhd])$")
+_PATTERN = re.compile(r"([0-9]+)([smhd])")
 
 
 def parse_interval(raw: str) -> tuple[str, int]:
@@ -26,7 +26,7 @@ def parse_interval(raw: str) -> tuple[str, int]:
     text = raw.strip()
     if text.endswith("M"):
         raise ValueError(f"interval {raw!r} is in months; only s, m, h and d are fixed steps")
-    match = _PATTERN.match(text.lower())
+    match = _PATTERN.fullmatch(text.lower())
     if not match or int(match.group(1)) <= 0:
         raise ValueError(f"interval {raw!r} is not a positive number followed by s, m, h or d")
     number, unit = int(match.group(1)), match.group(2)
@@ -36,8 +36,8 @@ def parse_interval(raw: str) -> tuple[str, int]:
 def _parts(raw: Column) -> tuple[Column, Column, Column]:
     text = F.trim(raw)
     lowered = F.lower(text)
-    number = F.regexp_extract(lowered, r"^([0-9]+)([smhd])$", 1)
-    unit = F.regexp_extract(lowered, r"^([0-9]+)([smhd])$", 2)
+    number = F.regexp_extract(lowered, r"^([0-9]+)([smhd])\z", 1)
+    unit = F.regexp_extract(lowered, r"^([0-9]+)([smhd])\z", 2)
     value = F.when(number != "", number.try_cast("bigint"))
     accepted = (
         raw.isNotNull() & ~text.endswith("M") & (number != "") & F.coalesce(value > 0, F.lit(False))

@@ -19,7 +19,7 @@ FEATURES = ("ma", "momentum", "macd", "dmi")
 
 
 def _bad_window(text: Column) -> Column:
-    digits = F.coalesce(text.rlike(r"^[0-9]+$"), F.lit(False))
+    digits = F.coalesce(text.rlike(r"^[0-9]+\z"), F.lit(False))
     return ~digits | (text.try_cast("bigint") == 0)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from candela.operators.clean import normal_symbol
 
-NAME_PATTERN = r"^(raw|features)/([^/]+)/([0-9]{4})/([^/_]+)_([0-9]{8})(_([0-9]{2}))?\.(parquet|csv)$"
+NAME_PATTERN = r"^(raw|features)/([^/]+)/([0-9]{4})/([^/_]+)_([0-9]{8})(_([0-9]{2}))?\.(parquet|csv)\z"
 
 
 def partition_names(files: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-HIVE_PATTERN = r"symbol=([^/]+)/bar_interval=([^/]+)/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.(parquet|csv)$"
+HIVE_PATTERN = r"symbol=([^/]+)/bar_interval=([^/]+)/day=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+\.(parquet|csv)\z"
 
 
 def table_files(spark: SparkSession, root: str, layer: str) -> DataFrame:

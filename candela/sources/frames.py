@@ -1,10 +1,11 @@
 """Decoding of landed live-stream (kline) frames.
 
 A frame is one raw message: ``{"e": "kline", "E": .., "s": .., "k": {...}}``.
-Keys of ``k`` are case-sensitive (``t``/``T``, ``v``/``V``, ``q``/``Q``), so the
-payload is parsed into a string map rather than a struct, which would make
-those keys ambiguous. Numbers may be quoted or bare. The same column
-expressions decode a batch DataFrame and a streaming one.
+Keys of ``k`` are case-sensitive (``t``/``T``, ``v``/``V``, ``q``/``Q``), so fields
+are read by path from a variant, and not from a struct, which would make those
+keys ambiguous. Numbers may be quoted or bare. A message that repeats a key
+within one object counts as unparsable, as its value is anyone's guess. The
+same column expressions decode a batch DataFrame and a streaming one.
 """
 
 from __future__ import annotations
@@ -16,69 +17,53 @@ from candela.functions.days import epoch_ms, utc_day
 from candela.operators.clean import normal_symbol
 from candela.schema import CANDLE_COLUMNS, CANDLE_FIELDS, DAY_MS, FRAME_KEYS, LONG_FIELDS
 
-_MAP = "map<string,string>"
+def _text(path: str) -> Column:
+    """The value at ``path`` of a parsed frame, as text."""
+    return F.try_variant_get("__json", f"$.{path}", "string")
 
 
-def _outer(value: Column) -> Column:
-    """The message as a string map; null when it is not a JSON object."""
-    return F.from_json(value, _MAP)
-
-
-def _kline(outer: Column) -> Column:
-    """The ``k`` payload as a string map; null when absent or not an object."""
-    return F.from_json(outer["k"], _MAP)
-
-
-def _typed(kline: Column, field: str) -> Column:
-    text = kline[FRAME_KEYS[field]]
-    return text.try_cast("bigint" if field in LONG_FIELDS else "double")
+def _typed(field: str) -> Column:
+    return _text(f"k.{FRAME_KEYS[field]}").try_cast("bigint" if field in LONG_FIELDS else "double")
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:
-    """Add ``__outer`` and ``__k`` string maps to landed frames.
+    """Add ``__json``: the message of each frame as a variant, null where it is not a JSON object.
 
-    Each parse goes through a one-row ``inline`` generator. The optimizer
-    would otherwise substitute the parse into every filter and column that
-    reads it, parsing the same text many times; a generator's output is
-    computed once per row.
+    The parser passes over what follows a value, but not inside an array, so the text is parsed as
+    an array's only element. A text could close that array itself, if it holds a bracket to do so
+    with; such a text must also parse inside an object, as none can close both.
     """
-    json = frames.select("*", F.inline(F.array(F.struct(strict_json(F.col("value")).alias("__json")))))
-    kline = F.try_variant_get("__json", "$.k", "variant")
-    outer = json.select("*", F.inline(F.array(F.struct(
-        F.when(_is_object(F.col("__json")), _outer(F.col("value"))).alias("__outer"),
-        _is_object(kline).alias("__has_k"), _true_or_false(F.try_variant_get(kline, "$.x", "variant")).alias("__x")))))
-    return outer.select("*", F.inline(F.array(F.struct(
-        F.when(F.col("__has_k"), _kline(F.col("__outer"))).alias("__k"))))).drop("__json", "__has_k")
+    value = F.col("value")
+    parsed = _once(frames, "__array", F.when(
+        value.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))))
+    closes = value.contains("]") & F.try_parse_json(F.concat(F.lit('{"value":'), value, F.lit("}"))).isNull()
+    only = F.try_variant_get("__array", "$[1]", "variant").isNull() & ~closes
+    return _once(parsed, "__json", F.when(only, F.try_variant_get("__array", "$[0]", "variant"))).drop("__array")
 
 
-def strict_json(text: Column) -> Column:
-    """A text that is one JSON value and nothing else; null otherwise.
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator, whose output is computed once per row.
 
-    The parser passes over what follows a value, but not inside an array.
+    The optimizer would substitute a plain column into every filter and column that reads it, and so
+    parse the same text many times.
     """
-    only = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(only, "$[1]", "variant").isNull(), F.try_variant_get(only, "$[0]", "variant"))
+    return df.select("*", F.inline(F.array(F.struct(value.alias(name)))))
 
 
-def _is_object(json: Column) -> Column:
-    """Whether a JSON value is an object, and not a text that holds one."""
-    return F.coalesce(F.schema_of_variant(json).startswith("OBJECT"), F.lit(False))
+def _has_kline() -> Column:
+    """Whether ``k`` is an object: it has a field, or else its type says so."""
+    kind = F.schema_of_variant(F.try_variant_get("__json", "$.k", "variant"))
+    return _text("k.t").isNotNull() | F.coalesce(kind.startswith("OBJECT"), F.lit(False))
 
 
-def _true_or_false(json: Column) -> Column:
-    """A JSON boolean; null for any other value."""
-    return F.when(F.schema_of_variant(json) == "BOOLEAN", F.try_variant_get(json, "$", "boolean"))
-
-
-def _complete(k: Column) -> Column:
-    return (
-        k["t"].isNotNull() & k["s"].isNotNull() & k["i"].isNotNull()
-        & k["t"].try_cast("bigint").isNotNull()
-    )
+def _closed_flag() -> Column:
+    """``k.x`` where that is true or false; null for any other value."""
+    flag = F.try_variant_get("__json", "$.k.x", "variant")
+    return F.when(F.schema_of_variant(flag) == "BOOLEAN", F.try_variant_get(flag, "$", "boolean"))
 
 
-def _closed() -> Column:
-    return F.coalesce(F.col("__x"), F.lit(False))
+def _complete() -> Column:
+    return _typed("open_time").isNotNull() & _text("k.s").isNotNull() & _text("k.i").isNotNull()
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
@@ -88,24 +73,20 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     ``E``), ``is_closed`` (``k.x``), ``symbol`` (``upper(trim(k.s))``),
     ``raw_symbol`` (outer ``s`` as given) and ``bar_interval`` (``k.i``).
     """
-    parsed = parse_frames(frames).where(F.col("__k").isNotNull())
-    k = F.col("__k")
-    return parsed.select(
+    return parse_frames(frames).where(_has_kline()).select(
         "ingest_seq",
-        *[_typed(k, f).alias(f) for f in CANDLE_FIELDS],
-        normal_symbol(k["s"]).alias("symbol"),
-        F.col("__outer")["s"].alias("raw_symbol"),
-        k["i"].alias("bar_interval"),
-        F.col("__outer")["E"].try_cast("bigint").alias("event_time"),
-        F.col("__x").alias("is_closed"),
+        *[_typed(f).alias(f) for f in CANDLE_FIELDS],
+        normal_symbol(_text("k.s")).alias("symbol"),
+        _text("s").alias("raw_symbol"),
+        _text("k.i").alias("bar_interval"),
+        _text("E").try_cast("bigint").alias("event_time"),
+        _closed_flag().alias("is_closed"),
     )
 
 
 def closed_frames(frames: DataFrame) -> DataFrame:
     """Frames whose ``k`` object has ``x`` true, unchanged; repeated texts stay."""
-    parsed = parse_frames(frames)
-    return parsed.where(F.col("__k").isNotNull() & _closed()).select(
-        "ingest_seq", "received_at", "value")
+    return parse_frames(frames).where(_closed_flag()).select("ingest_seq", "received_at", "value")
 
 
 def closed_candles(frames: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -115,14 +96,11 @@ def closed_candles(frames: DataFrame, keep: list[str] | None = None) -> DataFram
     ``ingest_seq`` and any ``keep`` columns of the frames.
     """
     keep = keep or []
-    parsed = parse_frames(frames)
-    k = F.col("__k")
-    good = parsed.where(k.isNotNull() & _closed() & _complete(k))
-    return good.select(
-        *[_typed(k, f).alias(f) for f in CANDLE_FIELDS],
-        normal_symbol(k["s"]).alias("symbol"),
-        k["i"].alias("bar_interval"),
-        utc_day(k["t"].try_cast("bigint")).alias("day"),
+    return parse_frames(frames).where(_closed_flag() & _complete()).select(
+        *[_typed(f).alias(f) for f in CANDLE_FIELDS],
+        normal_symbol(_text("k.s")).alias("symbol"),
+        _text("k.i").alias("bar_interval"),
+        utc_day(_typed("open_time")).alias("day"),
         "ingest_seq", *keep,
     )
 
@@ -134,15 +112,14 @@ def frame_problems(frames: DataFrame) -> DataFrame:
     ``incomplete``: ``k`` lacks ``t``, ``s`` or ``i``, or ``t`` is not an integer.
     Unclosed frames are not problems.
     """
-    parsed = parse_frames(frames)
-    outer, k = F.col("__outer"), F.col("__k")
     reason = (
-        F.when(outer.isNull(), "unparsable")
-        .when(k.isNull(), "no_kline")
-        .when(~_complete(k), "incomplete")
+        F.when(F.col("__json").isNull(), "unparsable")
+        .when(_complete(), None)
+        .when(_has_kline(), "incomplete")
+        .otherwise("no_kline")
     )
     return (
-        parsed.withColumn("reason", reason)
+        parse_frames(frames).withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select("ingest_seq", "received_at", "reason", F.length("value").alias("value_chars"))
     )

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from candela.functions.days import day_start_ms
 from candela.operators.clean import keep_last, normal_symbol
 from candela.schema import CANDLE_COLUMNS, CANDLE_FIELDS, DAY_MS, LONG_FIELDS
-from candela.sources.frames import strict_json
 
-PAGE_ROWS = "array<array<string>>"
+PAGE = "rows array<array<string>>, end boolean"
 
 
 def decode_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -27,15 +26,18 @@ def decode_pages(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     nothing is filtered or deduplicated. ``keep`` adds page columns.
     """
     keep = keep or []
-    # A null body carries no rows; any non-null body must be an array of rows.
+    # A null body carries no rows; any non-null body must be an array of rows and nothing else. The
+    # parser passes over what follows a value, so the body is parsed inside an object, whose last
+    # field shows that it was read to its end. Only a body with a brace or a colon could close that
+    # object or add fields to it, and numbers have neither.
     ok = pages.where((F.col("http_status") == 200) & F.col("body").isNotNull())
-    parsed = ok.withColumn("__rows", F.from_json("body", PAGE_ROWS, {"mode": "FAILFAST"}))
-    # The parser of rows passes over text after the array; the strict one doesn't.
+    body = F.from_json(F.concat(F.lit('{"rows":'), F.col("body"), F.lit(',"end":true}')), PAGE)
+    parsed = ok.select("*", F.inline(F.array(body)))
     strict = F.when(
-        F.col("__rows").isNull() | strict_json(F.col("body")).isNull(),
+        F.col("rows").isNull() | F.col("end").isNull() | F.col("body").rlike("[}:]"),
         F.raise_error(F.concat(F.lit("history page body is not an array of rows: page_id="),
                                F.col("page_id").cast("string"))),
-    ).otherwise(F.col("__rows"))
+    ).otherwise(F.col("rows"))
     exploded = parsed.select(
         "page_id", "symbol", "bar_interval", "day", *keep,
         F.posexplode(strict).alias("position", "__row"),

@@ -9,14 +9,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from candela.functions.intervals import interval_accepted, parse_interval
 from candela.operators.clean import clean_series
 from candela.operators.features import DMI, MA, MACD, FeaturePipeline, Momentum
 from candela.operators.quality import missing_bars
+from candela.operators.specs import validate_specs
 from candela.plans import named
 from candela.plans import targets as tg
 from candela.schema import DAY_MS
+from candela.sources.files import partition_names
 from candela.sources.frames import closed_frames, frame_problems
 from candela.sources.pages import decode_pages
+from candela.sources.tables import FEATURE_SPECS_SCHEMA
 from candela.streaming.ingest import frame_stream
 
 DAY = dt.date(2025, 1, 1)
@@ -26,16 +30,18 @@ START = 1_735_689_600_000
 def test_frames_need_json_objects_and_a_true_flag(spark):
     good = '{"k":{"t":1,"T":2,"s":"A","i":"1m","x":true}}'
     values = [good, good.replace("true", '"true"'), '{"k":"{\\"t\\":1,\\"s\\":\\"A\\",\\"i\\":\\"1m\\",\\"x\\":true}"}',
-              f"{good} x", f"{good},{good}", good.replace("true", "false"), "[1]", "null"]
+              f"{good} x", f"{good},{good}", good.replace("true", "false"), "[1]", "null", f"{good}]", f"{good}],[", f'{good[:-1]},"a":[1]}}']
     frames = spark.createDataFrame([(i, v, dt.datetime(2025, 1, 1)) for i, v in enumerate(values)],
                                    "ingest_seq long, value string, received_at timestamp")
-    assert [r.ingest_seq for r in closed_frames(frames).collect()] == [0]
+    assert [r.ingest_seq for r in closed_frames(frames).collect()] == [0, 10]
     assert {r.ingest_seq: r.reason for r in frame_problems(frames).collect()} == {
-        2: "no_kline", 3: "unparsable", 4: "unparsable", 6: "unparsable", 7: "unparsable"}
+        2: "no_kline", 3: "unparsable", 4: "unparsable", 6: "unparsable", 7: "unparsable",
+        8: "unparsable", 9: "unparsable"}
 
 
 @pytest.mark.parametrize("body, rows", [("[]", 0), ("[ROW]", 1), (" [ROW,ROW] ", 2), ("[null]", None), ("[ROW] x", None),
-                                        ("[[1]]", None), ("{}", None)])
+                                        ("[[1]]", None), ("{}", None), ("[ROW]]", None), ("[ROW]}", None),
+                                        ('[ROW],"rows":[]', None), ("[ROW],[ROW]", None), ("", None)])
 def test_pages_of_another_shape_fail(spark, body, rows):
     page = spark.createDataFrame(
         [(1, "A", "1m", DAY, 200, body.replace("ROW", str([1] * 12)))],
@@ -47,6 +53,16 @@ def test_pages_of_another_shape_fail(spark, body, rows):
         assert len(decode_pages(page).collect()) == rows
 
 
+def test_a_line_feed_after_a_name_makes_it_another(spark):
+    rows = spark.createDataFrame([("15m",), ("15m\n",), ("raw/1m/2025/A_20250101.parquet\n",)], "t string")
+    assert [r[0] for r in rows.select(interval_accepted(F.col("t"))).collect()] == [True, False, False]
+    with pytest.raises(ValueError):
+        parse_interval("15m\nx")
+    assert not partition_names(rows.selectExpr("t as path", "1L as size_bytes")).where("valid").count()
+    spec = spark.createDataFrame([(1, "s", 1, "ma", "simple", "20\n", None, None, "close")], FEATURE_SPECS_SCHEMA)
+    assert [r.reason for r in validate_specs(spec).collect()] == ["bad_window"]
+
+
 def test_missing_bars_of_a_full_second_by_second_day(spark):
     bars = spark.range(86_400).where("id not in (0, 500, 501, 86399)").select(
         F.lit("A").alias("symbol"), F.lit("1s").alias("bar_interval"), F.lit(DAY).alias("day"),
