@@ -2,9 +2,9 @@
 
 Stored candles repeat keys: exact repeats (a page stored twice) and, rarely,
 two different versions of one bar. ``clean_series`` gives one row per bar
-under a normalized key, choosing among versions the same way every time.
-Both choices are hash aggregations with map-side combining, so a key repeated
-very often is reduced before the shuffle and never lands whole on one task.
+under a normalized key, choosing among versions the same way every time; it
+shuffles by series and day first, as later steps do. ``keep_last`` combines rows
+of a key before its shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def normal_symbol(symbol: Column) -> Column:
     return F.upper(F.trim(symbol))
 
 
-def clean_series(candles: DataFrame) -> DataFrame:
+def clean_series(candles: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """One row per (symbol, bar_interval, open_time) with a normalized key.
 
     symbol is upper-cased and trimmed; day is the UTC date of open_time (the
@@ -35,8 +35,11 @@ def clean_series(candles: DataFrame) -> DataFrame:
     numbers rows per (series, day) reuses this partitioning instead of
     shuffling again. Repeated keys are rare, so little is lost by not
     combining them before the shuffle.
+
+    ``fields`` names the columns to keep beside the key, as of a stored feature table; by default the
+    twelve candle fields.
     """
-    rest = [c for c in CANDLE_FIELDS if c != "open_time"]
+    rest = [c for c in fields or CANDLE_FIELDS if c != "open_time"]
     keyed = candles.select(
         normal_symbol(F.col("symbol")).alias("symbol"), "bar_interval",
         utc_day(F.col("open_time")).alias("day"), "open_time", F.struct(*rest).alias("v"),
@@ -60,6 +63,11 @@ def keep_last(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return ranked.select(*keys, *[F.col("__row")[c].alias(c) for c in others]).select(*df.columns)
 
 
+def with_series_key(rows: DataFrame) -> DataFrame:
+    """Stored rows under their normalized key, repeats and all: symbol, and ``day`` by open_time."""
+    return rows.withColumns({"symbol": normal_symbol(F.col("symbol")), "day": utc_day(F.col("open_time"))})
+
+
 def dedupe_keep_last(stream_candles: DataFrame) -> DataFrame:
     """Per bar key the stream row with the largest ``ingest_seq``: the latest arrival wins."""
     return keep_last(stream_candles, BAR_KEY, ["ingest_seq"])

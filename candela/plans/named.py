@@ -14,22 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela.functions.days import utc_day
-from candela.operators import quality, reconcile
+from candela.operators import across, drift, quality, reconcile
 from candela.operators.clean import clean_series as _clean_series
 from candela.operators.clean import dedupe_keep_last as _dedupe_keep_last
-from candela.operators.clean import normal_symbol
+from candela.operators.clean import normal_symbol, with_series_key
 from candela.operators.features import DMI, MA, MACD, FeaturePipeline, Momentum, SeriesFeature, default_features
 from candela.operators.specs import features_for_set, validate_specs
 from candela.plans import backfill as bf
 from candela.plans import feature_jobs as fj
 from candela.plans import targets as tg
-from candela.schema import (BAR_KEY, CANDLE_SCHEMA, DEFAULT_MA_WINDOWS, DEFAULT_MOMENTUM_WINDOWS,
-                            FEATURE_TABLE_COLUMNS)
-from candela.session import new_work_dir
+from candela.plans.repair import repair_gaps, stream_gaps
+from candela.plans.table_cycle import run_table_cycle
+from candela.schema import (BAR_KEY, CANDLE_COLUMNS, CANDLE_SCHEMA, DEFAULT_MA_WINDOWS, DEFAULT_MOMENTUM_WINDOWS,
+                            FEATURE_COLUMNS, FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA)
+from candela.session import new_work_dir, stored_copy
 from candela.sources import files as fl
 from candela.sources import frames as fr
 from candela.sources import pages as pg
 from candela.sources.sinks import read_days, write_report
+from candela.sources.stores import DayStore
 from candela.sources.tables import Tables
 from candela.sources.watchlist import day_calendar as _day_calendar
 from candela.sources.watchlist import interval_steps, validate_watchlist
@@ -421,7 +424,8 @@ def job_quality_report(spark, data_dir):
 
 def _target_rows(candles: DataFrame, targets: DataFrame) -> DataFrame:
     """Features of the targets, from the candles of their days and warm-up only."""
-    return fj.target_features(_clean_series(candles.where(tg.warm_up_filter(targets))), targets)
+    targets = stored_copy(targets, "feature-targets")
+    return fj.target_features(_clean_series(tg.warm_up_rows(candles, targets)), targets)
 
 
 def _catchup_rows(t: Tables) -> DataFrame:
@@ -516,6 +520,46 @@ def _fetched(plan: DataFrame, result: bf.BackfillResult, run: int) -> DataFrame:
         F.lit(run).alias("run"), *tg.DAY_KEYS, "reason", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
+def _cycle_tables(t: Tables) -> tuple[DayStore, DayStore]:
+    """Raw and feature table in a new folder, over the stored ones, which stay as they are."""
+    features = _clean_series(t.feature_rows, FEATURE_TABLE_COLUMNS[1:12] + FEATURE_COLUMNS)
+    return (DayStore(t.spark, new_work_dir(t.spark, "raw-table"), CANDLE_SCHEMA, _clean_series(t.candles)),
+            DayStore(t.spark, new_work_dir(t.spark, "feature-table"), FEATURE_TABLE_SCHEMA, features))
+
+
+def job_table_cycle(spark, data_dir):
+    """Two daily cycles over one pair of tables: what the first did, and the days that it left unfinished.
+
+    ``again`` marks the days that the second run fetches; it finds them in the tables that the first
+    one left. Both runs write their failed, empty and incomplete days to a report.
+    """
+    t = _t(spark, data_dir)
+    raw, features = _cycle_tables(t)
+    first, second = (run_table_cycle(_calendar(t), raw, features, t.history_pages, AS_OF,
+                                     new_work_dir(spark, f"table-cycle-report-{run}")) for run in (1, 2))
+    again = second.fetched.withColumn("__again", F.lit(True))
+    return first.days.join(again, tg.DAY_KEYS, "left").select(
+        *first.days.columns, F.coalesce("__again", F.lit(False)).alias("again"))
+
+
+def feature_drift(spark, data_dir):
+    """Days whose stored features differ from what the raw table gives now, with the fields that do."""
+    t = _t(spark, data_dir)
+    stored = with_series_key(t.feature_rows)
+    return drift.feature_drift(stored, _target_rows(t.candles, stored.select(*tg.DAY_KEYS).distinct()))
+
+
+def job_multi_interval_features(spark, data_dir):
+    """Hourly average, momentum and ADX beside every finer bar, as they were known when it opened."""
+    return across.with_hourly_features(
+        _clean_series(_t(spark, data_dir).candles), [MA(20, "exponential"), Momentum(20), DMI(keep=("ADX",))])
+
+
+def job_market_beta(spark, data_dir):
+    """How strongly the hourly returns of each series follow the mean of all series."""
+    return across.market_beta(across.hourly_returns(_clean_series(_t(spark, data_dir).candles)))
+
+
 def job_daily_cycle(spark, data_dir):
     """Backfill at 00:00, then feature catch-up and refresh at 00:05; one row per written day and step.
 
@@ -533,9 +577,9 @@ def job_daily_cycle(spark, data_dir):
     refresh_targets = fj.refresh_targets(days, AS_OF)[0].checkpoint()
     # Only what the features of these days read. It feeds both steps, so it is kept in the shared
     # folder, which also cuts the lineage back to the backfill.
-    wanted = tg.warm_up_filter(targets.unionByName(refresh_targets))
-    clean = _clean_series(t.candles.where(wanted)).join(replaced, tg.DAY_KEYS, "left_anti") \
-        .select(*written.columns).unionByName(_clean_series(written.where(wanted))).checkpoint()
+    wanted = targets.unionByName(refresh_targets)
+    clean = _clean_series(tg.warm_up_rows(t.candles, wanted)).join(replaced, tg.DAY_KEYS, "left_anti") \
+        .select(*written.columns).unionByName(_clean_series(tg.warm_up_rows(written, wanted))).checkpoint()
     catch = fj.target_features(clean, targets).checkpoint()
     refresh = fj.target_features(clean, refresh_targets).checkpoint()
     feature_root = new_work_dir(spark, "daily-features")
@@ -586,6 +630,30 @@ def stream_upsert(spark, data_dir):
     return touched_rows(spark, raw_root, touched_root).drop("ingest_seq")
 
 
+def stream_gap_runs(spark, data_dir):
+    """Runs of bars that the stream never delivered, as windows to request from the history API."""
+    return stream_gaps(_stream_candles(_t(spark, data_dir)), AS_OF_MS)
+
+
+def job_gap_repair(spark, data_dir):
+    """All bars of the days that gained some from the history API, after the stream had been merged.
+
+    ``source`` tells the bars that were filled in from those that were there. The runs that no
+    response holds are written to the table ``missing`` of a report.
+    """
+    from candela.streaming.upsert import RAW_SCHEMA, read_touched, stored_base
+
+    t = _t(spark, data_dir)
+    raw_root, touched_root, _ = _stream_upsert(spark, data_dir)
+    store = DayStore(spark, raw_root, RAW_SCHEMA, stored_base(t.candles))
+    repair = repair_gaps(store, read_touched(spark, touched_root), t.history_pages, AS_OF_MS)
+    write_report(new_work_dir(spark, "gap-repair-report"), missing=repair.missing)
+    days = stored_copy(repair.repaired.select(*tg.DAY_KEYS).distinct(), "repaired-days")
+    filled = repair.repaired.select(*KEY, F.lit("history").alias("source"))
+    return store.rows_of(days).drop("ingest_seq").join(filled, KEY, "left").select(
+        *CANDLE_COLUMNS, F.coalesce("source", F.lit("kept")).alias("source"))
+
+
 def stream_day_completeness(spark, data_dir):
     from candela.functions.intervals import bars_per_day
     from candela.streaming.upsert import touched_rows
@@ -620,11 +688,7 @@ def stream_late_upsert(spark, data_dir):
 
 def stream_feature_update(spark, data_dir):
     _raw, _touched, feature_root = _stream_upsert(spark, data_dir, with_features=True)
-    from candela.schema import FEATURE_TABLE_COLUMNS as cols
-    from pyspark.sql import types as T
-
-    schema = T.StructType(list(CANDLE_SCHEMA.fields) + [T.StructField(c, T.DoubleType()) for c in cols[15:]])
-    return read_days(spark, feature_root, schema).select(*cols)
+    return read_days(spark, feature_root, FEATURE_TABLE_SCHEMA).select(*FEATURE_TABLE_COLUMNS)
 
 
 # ----------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from candela.functions.days import day_start_ms, utc_day
 from candela.functions.intervals import bars_per_day, step_ms
 from candela.operators.clean import normal_symbol
 from candela.schema import DAY_MS
+from candela.session import stored_copy
 
 DAY_KEYS = ["symbol", "bar_interval", "day"]
 UNDERSIZED_BYTES = 51_200
@@ -163,6 +164,26 @@ def expand_lookback(targets: DataFrame, max_window: int = DEFAULT_MAX_WINDOW) ->
     )
 
 
+def read_days_of(targets: DataFrame, max_window: int = DEFAULT_MAX_WINDOW) -> DataFrame:
+    """The distinct (series, ``day``) that the features of ``targets`` read: target days and warm-up."""
+    reads = expand_lookback(targets.select("symbol", "bar_interval", F.col("day").alias("target_day")), max_window)
+    return reads.select("symbol", "bar_interval", F.col("read_day").alias("day")).distinct()
+
+
+def warm_up_rows(candles: DataFrame, targets: DataFrame, max_window: int = DEFAULT_MAX_WINDOW) -> DataFrame:
+    """Stored candles, as they are, of the days that the features of ``targets`` read.
+
+    The range of those days filters the scan. The days themselves are joined before anything is
+    shuffled, as long as their table is small enough to broadcast; Spark knows its size.
+    """
+    reads = stored_copy(read_days_of(targets, max_window), "feature-reads").select(
+        F.col("symbol").alias("__symbol"), F.col("bar_interval").alias("__interval"), F.col("day").alias("__day"))
+    wanted = candles.where(warm_up_filter(targets, max_window))
+    return wanted.join(
+        reads, (normal_symbol(F.col("symbol")) == F.col("__symbol")) & (F.col("bar_interval") == F.col("__interval"))
+        & (utc_day(F.col("open_time")) == F.col("__day")), "left_semi")
+
+
 def lookback_reads(targets: DataFrame, candles: DataFrame) -> DataFrame:
     """The earlier days each target's warm-up reads that have stored rows, with row counts."""
     reads = expand_lookback(targets.withColumnRenamed("day", "target_day"))

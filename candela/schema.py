@@ -58,5 +58,7 @@ FEATURE_COLUMNS = (
     + ["MACD_1226", "ema9_MACD_1226", "plus_DM", "minus_DM", "ADX"]
 )
 FEATURE_TABLE_COLUMNS = CANDLE_COLUMNS + FEATURE_COLUMNS
+FEATURE_TABLE_SCHEMA = T.StructType(
+    list(CANDLE_SCHEMA.fields) + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS])
 
 DAY_MS = 86_400_000

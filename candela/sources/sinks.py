@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from candela.schema import PARTITION_KEYS
+from candela.operators.clean import clean_series
+from candela.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, PARTITION_KEYS
+from candela.sources.tables import read_day_files
 
 FORMATS = ("parquet", "csv")
 
@@ -49,6 +51,16 @@ def write_report(root: str, **tables: DataFrame) -> None:
         table.write.parquet(f"{root.rstrip('/')}/{name}")
 
 
+def import_day_files(spark: SparkSession, root: str, raw_root: str, fmt: str = "parquet") -> DataFrame:
+    """Take over a store of day files (see ``read_day_files``) into the raw table at ``raw_root``.
+
+    Each bar goes to the UTC day of its open_time, whatever day its file names. Bars repeated within
+    or across files become one, as ``clean_series`` chooses. Returns the table, read back.
+    """
+    write_days(clean_series(read_day_files(spark, root, fmt=fmt)).select(*CANDLE_COLUMNS), raw_root)
+    return read_days(spark, raw_root, CANDLE_SCHEMA).select(*CANDLE_COLUMNS)
+
+
 def read_days(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a day-partitioned table with an explicit schema (partition columns included)."""
     check_format(fmt)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.schema import CANDLE_FIELDS_SCHEMA, CANDLE_SCHEMA, FRAME_SCHEMA
+from candela.operators.clean import normal_symbol
+from candela.schema import CANDLE_FIELDS_SCHEMA, CANDLE_SCHEMA, FEATURE_TABLE_SCHEMA, FRAME_SCHEMA
 from candela.session import ship_package
 
 HISTORY_PAGES_SCHEMA = T.StructType([
@@ -51,6 +52,7 @@ SCHEMAS = {
     "stored_files": STORED_FILES_SCHEMA,
     "watchlist": WATCHLIST_SCHEMA,
     "feature_specs": FEATURE_SPECS_SCHEMA,
+    "feature_rows": FEATURE_TABLE_SCHEMA,
 }
 
 
@@ -64,21 +66,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_day_files(spark: SparkSession, root: str, bar_interval: str, fmt: str = "parquet") -> DataFrame:
-    """Candles of one interval stored as ``<root>/<YYYY>/<SYMBOL>_<YYYYMMDD>[_<HH>].<fmt>``.
+def read_day_files(spark: SparkSession, root: str, bar_interval: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
+    """Candles stored as ``<root>/<interval>/<YYYY>/<SYMBOL>_<YYYYMMDD>[_<HH>].<fmt>``.
 
-    Symbol and day stand only in the file names, and are taken from there. Files with other names
-    are left out. The number fields may be stored in any numeric type.
+    Interval, symbol and day stand only in the path, and are taken from there; the symbol is all that
+    stands before the date, trimmed and upper-cased. ``bar_interval`` names the interval of a store
+    without folders for it. Files with other names, such as leftovers of a writer, are left out. The
+    number fields may be stored in any numeric type.
     """
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{fmt}")
     if fmt == "csv":
         reader = reader.option("header", True).schema(CANDLE_FIELDS_SCHEMA)
-    name = F.col("_metadata.file_name")
-    pattern = rf"^([^_]+)_([0-9]{{8}})(_[0-9]{{2}})?\.{fmt}$"
-    day = F.try_to_timestamp(F.regexp_extract(name, pattern, 2), F.lit("yyyyMMdd")).cast("date")
-    return reader.load(root).where(name.rlike(pattern)).select(
+    folder = "" if bar_interval else r"([^/]+)/[0-9]{4}/"
+    # File paths come percent-encoded, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    parts = rf"{folder}([^/]+)_([0-9]{{8}})(_[0-9]{{2}})?\.{fmt}\z"
+
+    def part(i):
+        return F.regexp_extract("__path", parts, i if bar_interval is None else i - 1)
+
+    day = F.try_to_timestamp(part(3), F.lit("yyyyMMdd")).cast("date")
+    return reader.load(root).withColumn("__path", path).where(F.col("__path").rlike(parts)).select(
         *[F.col(field.name).cast(field.dataType) for field in CANDLE_FIELDS_SCHEMA],
-        F.upper(F.regexp_extract(name, pattern, 1)).alias("symbol"), F.lit(bar_interval).alias("bar_interval"),
+        normal_symbol(part(2)).alias("symbol"), (F.lit(bar_interval) if bar_interval else part(1)).alias("bar_interval"),
         day.alias("day")).where("day is not null")
 
 

@@ -35,11 +35,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators.clean import clean_series, keep_last
-from candela.plans.targets import DEFAULT_MAX_WINDOW, lookback_days
+from candela.plans.targets import DEFAULT_MAX_WINDOW, lookback_days, read_days_of
 from candela.schema import BAR_KEY, CANDLE_COLUMNS, CANDLE_SCHEMA, PARTITION_KEYS
-from candela.session import shared_dir
+from candela.session import shared_dir, stored_copy
 from candela.sources.frames import closed_candles
 from candela.sources.sinks import read_days, write_days
+from candela.sources.stores import DayStore
 
 RAW_COLUMNS = CANDLE_COLUMNS[:12] + ["ingest_seq"] + PARTITION_KEYS
 RAW_SCHEMA = T.StructType(
@@ -66,12 +67,6 @@ def merge_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return keep_last(ranked, BAR_KEY, ["__from_stream", "ingest_seq"]).select(*RAW_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class DayUpsert:
     """``foreachBatch`` handler of the upsert (and, optionally, the feature follow-up)."""
 
@@ -79,72 +74,34 @@ class DayUpsert:
                  feature_root: str | None = None, max_window: int = DEFAULT_MAX_WINDOW):
         shared_dir(spark)
         self.spark = spark
-        self.raw_root = raw_root
+        self.store = DayStore(spark, raw_root, RAW_SCHEMA, base)
         self.touched_root = touched_root
-        self.base = base.select(*RAW_COLUMNS) if base is not None else None
         self.feature_root = feature_root
         self.max_window = max_window
 
-    def _days_of_raw(self, days: DataFrame) -> DataFrame:
-        """Raw-table rows of ``days``, reading only their partitions.
-
-        Both sides are cut to the range from the first to the last wanted day, which prunes the
-        partitions of all others; the semi-join keeps exactly the wanted days, and prunes further
-        where Spark finds their table small enough to filter the scan with.
-        """
-        first, last = days.agg(F.min("day"), F.max("day")).first()
-        between = F.col("day").between(F.lit(first), F.lit(last))
-        raw = read_raw(self.spark, self.raw_root).where(between)
-        return raw.join(days.where(between), PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
-
-    def _present(self, days: DataFrame) -> DataFrame:
-        """Which of ``days`` already have a partition in the raw table."""
-        if not _exists(self.spark, self.raw_root):
-            return self.spark.createDataFrame([], TOUCHED_SCHEMA)
-        return self._days_of_raw(days).select(*PARTITION_KEYS).distinct()
-
-    def _stored(self, touched: DataFrame) -> DataFrame:
-        """Stored rows of the touched days: from the raw table once written, else from ``base``."""
-        spark = self.spark
-        if not _exists(spark, self.raw_root):
-            if self.base is None:
-                return spark.createDataFrame([], RAW_SCHEMA)
-            return self.base.join(touched, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS)
-        if self.base is None:
-            return self._days_of_raw(touched)
-        again = self._present(touched)
-        fresh = touched.join(again, PARTITION_KEYS, "left_anti")
-        return self._days_of_raw(again).unionByName(
-            self.base.join(fresh, PARTITION_KEYS, "left_semi").select(*RAW_COLUMNS))
-
-    def raw_view(self) -> DataFrame:
-        """Every day as the upsert sees it: written days from the raw table, the rest from ``base``."""
-        written = read_raw(self.spark, self.raw_root)
-        if self.base is None:
-            return written
-        present = written.select(*PARTITION_KEYS).distinct()
-        return written.unionByName(self.base.join(present, PARTITION_KEYS, "left_anti").select(*RAW_COLUMNS))
-
     def __call__(self, frames: DataFrame, batch_id: int) -> None:
         candles = closed_candles(frames)
         latest = keep_last(candles.select(*RAW_COLUMNS), BAR_KEY, ["ingest_seq"]).checkpoint()
         folder = f"{self.touched_root}/batch={batch_id}"
         latest.select(*PARTITION_KEYS).distinct().write.mode("overwrite").parquet(folder)
         touched = self.spark.read.schema(TOUCHED_SCHEMA).parquet(folder)  # of a size that Spark knows
-        merged = merge_rows(self._stored(touched), latest).checkpoint()
-        write_days(merged, self.raw_root)
+        self.store.replace(merge_rows(self.store.rows_of(touched), latest).checkpoint())
         if self.feature_root:
             self._refresh_features(touched)
 
     def _refresh_features(self, batch_touched: DataFrame) -> None:
-        """Recompute the touched days and the later touched days whose warm-up reads them."""
+        """Recompute the touched days and the later touched days whose warm-up reads them.
+
+        Of the raw table and its base only the days that these read are looked at.
+        """
         from candela.plans.feature_jobs import target_features, write_features
 
         n = lookback_days(F.col("bar_interval"), self.max_window)
         affected = batch_touched.select(
             "symbol", "bar_interval", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), n))).alias("day"))
-        targets = self._present(affected.distinct())
-        raw = self.raw_view().drop("ingest_seq")
+        targets = stored_copy(self.store.written_days(affected.distinct()), "feature-targets")
+        reads = stored_copy(read_days_of(targets, self.max_window), "feature-reads")
+        raw = self.store.rows_of(reads).drop("ingest_seq")
         write_features(target_features(raw, targets, max_window=self.max_window), self.feature_root)
 
 

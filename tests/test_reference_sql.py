@@ -19,7 +19,8 @@ def test_matches_reference_sql(spark, data_dir, name):
 # Queries whose input handling the odd tables (nulls, repeated rows and keys) exercise.
 ODD = ["clean_series", "candle_validation", "duplicate_key_report", "daily_completeness", "decode_pages",
        "page_dedupe", "failed_fetch_days", "decode_frames", "frame_quarantine", "dedupe_keep_last",
-       "partition_names", "watchlist_validation", "missing_bars", "job_backfill", "stream_upsert", "sma"]
+       "partition_names", "watchlist_validation", "missing_bars", "job_backfill", "stream_upsert", "sma",
+       "stream_gap_runs", "job_gap_repair", "job_market_beta"]
 
 
 @pytest.mark.parametrize("name", ODD)
