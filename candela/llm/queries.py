@@ -13,6 +13,7 @@ from candela.llm.jaccard import similar_documents
 from candela.llm.language import is_held_out, learn_languages, predict_languages
 from candela.llm.lines import repeated_lines
 from candela.llm.packing import pack_documents
+from candela.llm.personal import SURE, find_personal_data, learn_spans
 from candela.llm.quality import judge_quality, learn_ratios
 
 
@@ -38,6 +39,15 @@ def credentials(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed(_of_kinds(*base)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, with counts and digests of the kinds that their form tells."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_personal_data(docs, learn_spans(docs))
+    return found.select(
+        "doc_id", *(F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SURE),
+        F.sha2(_listed(_of_kinds(*SURE)), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def _of_kinds(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
