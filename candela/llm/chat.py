@@ -74,12 +74,17 @@ def registry(layouts: Iterable[Layout]) -> dict[str, Layout]:
 
 
 def read_turns(record: dict, layout: Layout) -> list[tuple[str, str]]:
-    """(role, text) of each turn; nulls are empty."""
+    """(role, text) of each turn. What is absent or null is empty; other values stand as their JSON text."""
     if layout.turns:
-        found = [(turn[layout.role], turn[layout.text]) for turn in record[layout.turns]]
+        turns = [turn if isinstance(turn, dict) else {} for turn in record[layout.turns]]
+        found = [(_as_text(turn.get(layout.role)), _as_text(turn.get(layout.text))) for turn in turns]
     else:
-        found = [(role, record[path]) for role, path in layout.fields]
-    return [(ROLES.get(role, role) or "", text or "") for role, text in found]
+        found = [(role, _as_text(record.get(path))) for role, path in layout.fields]
+    return [(ROLES.get(role, role), text) for role, text in found]
+
+
+def _as_text(value: object) -> str:
+    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
 
 
 def escape(text: str) -> str:
@@ -128,7 +133,8 @@ def format_records(records: DataFrame, layouts: Iterable[Layout] = LAYOUTS) -> D
     ``records`` has ``id`` and ``record`` (a JSON object); other columns are ignored. Returns for each
     row id, fingerprint, formatted and loss (ranges in code points, end exclusive). formatted and loss
     are null if no layout fits the fingerprint, and all three are null for a null record or one that
-    isn't a JSON object. Null roles and texts are empty. Repeated records are formatted alike.
+    isn't a JSON object. Roles and texts that are null or absent from a turn are empty; numbers and
+    other values stand as their JSON text. Repeated records are formatted alike.
     """
     ship_package(records.sparkSession)
     known = registry(layouts)

@@ -10,7 +10,7 @@ paragraph (text between blank lines), and parts link over at most ``REACH`` code
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -53,36 +53,43 @@ def linked_spans(text: str, sure: list[Span]) -> list[Span]:
     anchors = sorted(idents + [s for s in sure if s[1] == "access"])
     if not anchors:
         return []
-    taken = sorted((start, end) for start, _, end in sure)
+    taken = _Spans(sure, [])
     keys = [(m.start(), "key", m.end()) for m in _KEY.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not _overlaps(taken, *m.span())]
+            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]) and not taken.overlap(*m.span())]
     secrets = sorted(keys + [s for s in sure if s[1] != "access"])
     ends = [m.start() for m in _BLANK_LINE.finditer(text)]
-    near = _Near(ends)
-    found = [s for s in keys if near.any(anchors, s)] + [s for s in idents if near.any(secrets, s)]
+    near_anchor, near_secret = _Spans(anchors, ends).near, _Spans(secrets, ends).near
+    found = [s for s in keys if near_anchor(s)] + [s for s in idents if near_secret(s)]
     if "://" in text:
         places = [(m.start(), "endpoint", m.end()) for m in _ENDPOINT.finditer(text)]
-        found += [s for s in places if near.any(anchors, s) and near.any(secrets, s)]
+        found += [s for s in places if near_anchor(s) and near_secret(s)]
     return found
 
 
-def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
-    at = bisect_left(taken, (end,))
-    return any(e > start for _, e in taken[max(0, at - 3):at])
+class _Spans:
+    """Spans to join others with, by their starts and by how far each scope's spans reach up to there."""
 
-
-class _Near:
-    """Interval join within scopes: the closest part on either side decides."""
-
-    def __init__(self, scope_ends: list[int]):
+    def __init__(self, spans: list[Span], scope_ends: list[int]):
+        spans = sorted(spans)
         self.scope_ends = scope_ends
-
-    def any(self, parts: list[Span], span: Span) -> bool:
-        at = bisect_left(parts, (span[0],))
-        return any(
-            max(part[0], span[0]) - min(part[2], span[2]) <= REACH
-            and bisect_left(self.scope_ends, part[0]) == bisect_left(self.scope_ends, span[0])
-            for part in parts[max(0, at - 1):at + 1])
+        self.starts = [start for start, _, _ in spans]
+        self.scopes = [bisect_left(scope_ends, start) for start in self.starts]
+        self.reach: list[int] = []
+        for i, (_, _, end) in enumerate(spans):
+            same = i > 0 and self.scopes[i] == self.scopes[i - 1]
+            self.reach.append(max(end, self.reach[-1]) if same else end)
+
+    def overlap(self, start: int, end: int) -> bool:
+        """Whether any span shares a character with this range. There is one scope only."""
+        at = bisect_left(self.starts, end)
+        return at > 0 and self.reach[at - 1] > start
+
+    def near(self, span: Span) -> bool:
+        """Whether any span of the same scope is within ``REACH``."""
+        start, _, end = span
+        scope, at = bisect_left(self.scope_ends, start), bisect_right(self.starts, start)
+        return (at > 0 and self.scopes[at - 1] == scope and self.reach[at - 1] >= start - REACH) or (
+            at < len(self.starts) and self.scopes[at] == scope and self.starts[at] <= end + REACH)
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import hashlib
 import re
 
+from candela.llm import credentials
+
 KINDS = ("assign", "access", "hex")
 
 
@@ -80,3 +82,23 @@ def repeats(text, width=5):
     windows = [tuple(w[i:i + width]) for i in range(len(w) - width + 1)]
     held = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(width)}
     return 100 * len(held) > 20 * len(w)
+
+
+def linked(text, sure, reach):
+    """Weak candidates by comparing each with every other part."""
+    def found(pattern, kind, group=0):
+        return [(m.start(group), kind, m.end(group)) for m in pattern.finditer(text)]
+
+    scope = [m.start() for m in credentials._BLANK_LINE.finditer(text)]
+
+    def near(parts, span):
+        return any(max(p[0], span[0]) - min(p[2], span[2]) <= reach
+                   and not any(min(p[0], span[0]) <= end < max(p[0], span[0]) for end in scope) for p in parts)
+
+    idents = found(credentials._IDENT, "ident", 1)
+    anchors = idents + [s for s in sure if s[1] == "access"]
+    keys = [s for s in found(credentials._KEY, "key") if re.search("[0-9]", text[s[0]:s[2]])
+            and re.search("[A-Za-z]", text[s[0]:s[2]]) and not any(a < s[2] and b > s[0] for a, _, b in sure)]
+    secrets = keys + [s for s in sure if s[1] != "access"]
+    return sorted([s for s in keys if near(anchors, s)] + [s for s in idents if near(secrets, s)]
+                  + [s for s in found(credentials._ENDPOINT, "endpoint") if near(anchors, s) and near(secrets, s)])
