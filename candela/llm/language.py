@@ -24,6 +24,8 @@ from candela.session import ship_package
 
 #: Letters kept apart; rarer ones share ``SHARED`` classes by code point.
 ALPHABET, SHARED = 60, 3
+#: Bytes of text parsed side by side, which take some forty times as much memory.
+SLICE = 2 << 20
 #: Characters parsed in one run: a phrase never crosses from one run to the next.
 RUN = 1024
 
@@ -163,7 +165,7 @@ def predict_languages(docs: DataFrame, automata: Automata) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, "und"], object)
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", SLICE):
             bits, letters_seen = model.entropies(batch.column("text"))
             known = (letters_seen > 0) & bool(model.languages)
             ranked = np.sort(np.column_stack((bits, np.full(len(bits), np.inf), np.full(len(bits), np.inf))), axis=1)

@@ -29,8 +29,8 @@ from candela.session import ship_package
 SENTENCE_CUT, INNER_CUT = 4, 16
 #: Tokens between the possible cuts inside a sentence.
 INNER_STEP = 32
-#: Distinct words whose ids a worker keeps.
-KNOWN_WORDS = 2_000_000
+#: Distinct words whose ids a task keeps.
+KNOWN_WORDS = 500_000
 
 _LETTERS, _STOPS, _SENTENCE_ENDS = (np.zeros(256, bool) for _ in range(3))
 _LETTERS[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = True
@@ -216,9 +216,6 @@ class _Stream:
         return batch
 
 
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_id: int = 1) -> DataFrame:
     """Cut documents into pieces and place these in sequences of at most ``size`` tokens.
 
@@ -233,10 +230,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, size: int = 2048, end_i
     kind = docs.schema["doc_id"].dataType
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.get(tokenizer_file) or _tokenizers.setdefault(
-            tokenizer_file, WordTokenizer(tokenizer_file))
+        tokenizer = WordTokenizer(tokenizer_file)  # gone with the task, as later work needs the memory
         stream = _Stream(size, TaskContext.get().partitionId() << 33)
-        for batch in text_slices(batches, "text", 4 << 20):
+        for batch in text_slices(batches, "text", 2 << 20):
             stream.add(batch.column("doc_id").to_pylist(), tokenizer(batch.column("text")), end_id)
             schema = pa.schema([pa.field("doc_id", batch.schema.field("doc_id").type)])
             yield _typed(stream.cut(last=False), schema)
