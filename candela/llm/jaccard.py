@@ -37,11 +37,11 @@ from candela.session import new_work_dir, ship_package
 _U = np.uint64
 
 #: Partitions in a group, and how many of them may differ.
-PARTS, TOLERATED = 3, 1
+PARTS, TOLERATED = 3, 2
 #: Upper size of a band over its lower size.
 BAND_RATIO = 1.5
-#: 64-bit words of a parity sketch.
-SKETCH_WORDS = 16
+#: 64-bit words of a parity sketch. Long sets fill it, so sets of ``LONG`` shingles or more have a wide one too.
+SKETCH_WORDS, WIDE_WORDS, LONG = 16, 128, 1000
 #: Buckets of document ids that are broadcast to thin out a scan before its exact join.
 ID_BUCKETS = 1 << 20
 
@@ -150,9 +150,9 @@ def _enumerate(sets: ShingleSets, rows: np.ndarray, band: np.ndarray, widest: np
         split += 1
 
 
-def _sketches(sets: ShingleSets) -> np.ndarray:
+def _sketches(sets: ShingleSets, words: int) -> np.ndarray:
     """Parity of the number of elements hashed to each bit: sets differ in no fewer elements."""
-    bits = SKETCH_WORDS * 64
+    bits = words * 64
     place = (mix(sets.elements) % _U(bits)).astype(np.int64) + np.repeat(np.arange(len(sets.sizes)) * bits, sets.sizes)
     odd = np.bincount(place, minlength=len(sets.sizes) * bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -193,19 +193,22 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _elements(docs: DataFrame, width: int) -> DataFrame:
-    """(set_id, size, elements, sketch) of each row with a text."""
+    """(set_id, size, elements, sketch, wide) of each row with a text; wide is empty for short sets."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2 << 20):
             sets = shingle_sets(batch.column("text"), width)
             sets = sets.of_rows(np.flatnonzero(sets.sizes))
+            long = sets.sizes >= LONG
             yield pa.RecordBatch.from_arrays([
                 pa.array(sets.keys()), pa.array(sets.sizes), _lists(*sets),
-                _lists(_sketches(sets), np.arange(len(sets.sizes) + 1) * SKETCH_WORDS),
-            ], ["set_id", "size", "elements", "sketch"])
+                _lists(_sketches(sets, SKETCH_WORDS), np.arange(len(sets.sizes) + 1) * SKETCH_WORDS),
+                _lists(_sketches(sets.of_rows(np.flatnonzero(long)), WIDE_WORDS),
+                       np.concatenate(([0], np.cumsum(long))) * WIDE_WORDS),
+            ], ["set_id", "size", "elements", "sketch", "wide"])
 
     return docs.select("text").mapInArrow(
-        run, "set_id long, size long, elements array<long>, sketch array<long>")
+        run, "set_id long, size long, elements array<long>, sketch array<long>, wide array<long>")
 
 
 def _id_type(docs: DataFrame) -> str:
@@ -239,22 +242,30 @@ def _may_link(percent: int) -> Column:
             & (differ * (100 + percent) <= sizes * (100 - percent)))
 
 
+def _wide_may_link(percent: int) -> Column:
+    """As ``_may_link``, from the wide sketches where both sides have one."""
+    differ = F.aggregate(F.zip_with("x.wide", "y.wide", lambda a, b: F.coalesce(F.bit_count(a.bitwiseXOR(b)), F.lit(0))),
+                         F.lit(0), lambda a, b: a + b)
+    return ((F.size("x.wide") != F.size("y.wide"))
+            | (differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """The pairs (a, b) whose sets are as similar as asked, first by sketch, then by shingle.
 
-    What the sketches leave is stored, so that Spark knows how little it is before it would shuffle
-    the shingles of all sets. Only those of the pairs left are moved.
+    What each kind of sketch leaves is stored, so that Spark knows how little it is before it would
+    shuffle the wide sketches or the shingles of all sets. Only those of the pairs left are moved.
     """
-    small = sets.drop("elements")
-    near = _stored(pairs.join(small.alias("x"), F.col("a") == F.col("x.set_id"))
-                   .join(small.alias("y"), (F.col("b") == F.col("y.set_id")) & _may_link(percent))
-                   .select("a", "b"), folder)
-    full = sets.select("set_id", "size", "elements")
+    def kept(pairs: DataFrame, sets: DataFrame, condition: Column, thin: bool = True) -> DataFrame:
+        x, y = (_thinned(sets, "set_id", pairs, side) if thin else sets for side in ("a", "b"))
+        return (pairs.join(x.alias("x"), F.col("a") == F.col("x.set_id"))
+                .join(y.alias("y"), (F.col("b") == F.col("y.set_id")) & condition).select("a", "b"))
+
+    near = _stored(kept(pairs, sets.select("set_id", "size", "sketch"), _may_link(percent), thin=False), folder)
+    near = _stored(kept(near, sets.select("set_id", "size", "wide"), _wide_may_link(percent)), f"{folder}-wide")
     common = F.size(F.array_intersect("x.elements", "y.elements"))
-    return (near.join(_thinned(full, "set_id", near, "a").alias("x"), F.col("a") == F.col("x.set_id"))
-            .join(_thinned(full, "set_id", near, "b").alias("y"), F.col("b") == F.col("y.set_id"))
-            .where(common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent)
-            .select("a", "b"))
+    alike = common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent
+    return kept(near, sets.select("set_id", "size", "elements"), alike)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -304,7 +315,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
              .select("signature", "set_id", label.alias("label"))
              .withColumns({"low": F.min("label").over(around), "high": F.max("label").over(around)})
              .where("low < high").select("signature", "set_id", "label")
-             .join(sets.drop("elements"), "set_id"))
+             .join(sets.select("set_id", "size", "sketch"), "set_id"))
     pairs = (apart.alias("x").join(
         apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") < F.col("y.set_id"))
         & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
