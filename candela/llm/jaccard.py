@@ -42,6 +42,8 @@ PARTS, TOLERATED = 3, 2
 BAND_RATIO = 1.5
 #: 64-bit words of a parity sketch. Long sets fill it, so sets of ``LONG`` shingles or more have a wide one too.
 SKETCH_WORDS, WIDE_WORDS, LONG = 16, 128, 1000
+#: Spark's setting that removes a query's shuffle files at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Buckets of document ids that are broadcast to thin out a scan before its exact join.
 ID_BUCKETS = 1 << 20
 
@@ -216,8 +218,18 @@ def _id_type(docs: DataFrame) -> str:
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    """The frame, written to the shared folder and read again, which cuts its lineage."""
-    frame.write.parquet(folder)
+    """The frame, written to the shared folder and read again, which cuts its lineage.
+
+    Its shuffle files go as soon as it is written, and not when the driver next collects its garbage:
+    those of all steps together would take several times the disk.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
