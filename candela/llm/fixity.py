@@ -23,7 +23,7 @@ def web_records(pages: DataFrame, records_per_file: int = 500) -> DataFrame:
     """Pages as WARC response records: archive, offset, record_id and record (bytes).
 
     ``pages`` has page_id, url and html. Pages are dealt to files by the hash of their id, in the order
-    of their id, which fixes every offset. A null url or html is empty; a null id sorts first.
+    of their id, url and content, which fixes every offset. A null url or html is empty; a null id sorts first.
     """
     from pyspark.sql import Window
 
@@ -33,7 +33,7 @@ def web_records(pages: DataFrame, records_per_file: int = 500) -> DataFrame:
         F.lit(">\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
     files = max(1, -(-pages.count() // records_per_file))
-    before = Window.partitionBy("archive").orderBy("page_id", "url").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("archive").orderBy("page_id", "url", "record").rowsBetween(Window.unboundedPreceding, -1)
     return (pages.select(
         F.format_string("pages-%06d.warc", F.pmod(F.xxhash64("page_id", "url"), F.lit(files))).alias("archive"),
         "page_id", "url", F.concat(F.encode(head, "UTF-8"), body, F.encode(F.lit("\r\n\r\n"), "UTF-8")).alias("record"))

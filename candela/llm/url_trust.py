@@ -17,7 +17,10 @@ from candela.llm.expressions import lower_ascii
 from candela.session import shared_dir
 
 DAMPING = 0.85
-ROUNDS = 12
+#: A walk has settled once a round moves less than this share of its weight.
+SETTLED = 0.001
+#: Rounds between two checkpoints, at which the change is measured.
+STRIDE = 4
 #: A host is blocked if its distrust exceeds its trust this many times.
 BLOCK_AT = 1.5
 
@@ -57,7 +60,9 @@ def spread_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(host, trust, distrust) of all hosts with an edge or a seed.
 
     ``seeds`` has host, allowed and blocked: weights from which trust and distrust start. Each walk
-    stays a probability distribution if its seeds have any weight, but for what dead ends lose.
+    stays a probability distribution if its seeds have any weight, but for what dead ends lose. Both
+    go on until they have settled, which takes no more rounds on a larger graph: each round changes
+    at most ``DAMPING`` times as much as the one before.
     """
     shared_dir(edges.sparkSession)
     seeds = seeds.where("allowed > 0 or blocked > 0")
@@ -76,18 +81,23 @@ def spread_trust(edges: DataFrame, seeds: DataFrame) -> DataFrame:
              .select("host", F.coalesce("start_trust", none).alias("start_trust"),
                      F.coalesce("start_distrust", none).alias("start_distrust"))
              .withColumns({"trust": F.col("start_trust"), "distrust": F.col("start_distrust")}).checkpoint())
-    for step in range(1, ROUNDS + 1):
+    step, change = 0, 1.0
+    while change >= SETTLED:
+        step += 1
         flows = (edges.join(state, edges["source"] == state["host"])
                  .select(F.col("target").alias("host"), (F.col("trust") * F.col("forward")).alias("t"), none.alias("d"))
                  .unionByName(edges.join(state, edges["target"] == state["host"])
                               .select(F.col("source").alias("host"), none.alias("t"),
                                       (F.col("distrust") * F.col("back")).alias("d"))))
         state = (state.join(flows.groupBy("host").agg(F.sum("t").alias("t"), F.sum("d").alias("d")), "host", "left")
-                 .select("host", "start_trust", "start_distrust", *(
+                 .select("host", "start_trust", "start_distrust", F.col("trust").alias("last_trust"),
+                         F.col("distrust").alias("last_distrust"), *(
                      (F.coalesce(F.col(flow), none) * DAMPING + F.col(f"start_{name}") * (1 - DAMPING)).alias(name)
                      for flow, name in (("t", "trust"), ("d", "distrust")))))
-        if step % 3 == 0:
+        if step % STRIDE == 0:
             state = state.checkpoint()
+            moved = (F.sum(F.abs(F.col(name) - F.col(f"last_{name}"))) for name in ("trust", "distrust"))
+            change = state.agg(F.coalesce(F.greatest(*moved), none)).first()[0]
     return state.select("host", "trust", "distrust")
 
 
