@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candela.llm.words import ALPHANUMERIC, hash_words, text_slices, window_hashes
-from candela.session import ship_package
+from candela.session import ship_package, stored_copy
 
 #: Words of a shingle by which a window is looked up.
 SHINGLE = 3
@@ -195,6 +195,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Da
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     windows = _windows(benchmark.where("item_id is not null"), width).distinct()
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
+    if blocks > 1:  # every block numbers the rows alike only if they are stored
+        docs = stored_copy(docs, "numbered-documents")
     found = None
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == block).collect()
