@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from candela.llm.expressions import WHITE_SPACE, bound, drop_characters, is_blank, lower_ascii, words_of
 
-#: Hash buckets of n-grams.
-BUCKETS = 8192
+#: Hash buckets of n-grams, times the cube root of the corpus's characters. So the table grows with the
+#: corpus, but stays small enough to send to every task: 3 million numbers for 100 TB.
+BUCKETS_PER_ROOT = 64
 #: n-grams of the raw corpus that count as trusted beforehand: little evidence moves a ratio little.
 PRIOR = 10_000
 #: Mean log-likelihood ratio under which a document is dropped.
@@ -26,10 +27,10 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
 
-def _buckets(words: Column) -> Column:
+def _buckets(words: Column, buckets: int) -> Column:
     """Bucket of each word and of each pair of neighbours."""
     def bucket(*parts: Column) -> Column:
-        return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
+        return F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("int")
 
     return bound(words, lambda w: F.concat(
         F.transform(w, lambda x: bucket(x)),
@@ -41,18 +42,21 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame, documents: int = 20_000) -
     """Log-likelihood ratio of each bucket, trusted text against all text.
 
     ``docs`` has doc_id and text, ``trusted`` has doc_id. About ``documents`` of the trusted ids are
-    drawn by their hash; all documents count for the raw corpus. Without text every ratio is 0.
+    drawn by their hash; all documents count for the raw corpus. The number of buckets grows with the
+    text. Without text every ratio is 0.
     """
+    characters = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
+    buckets = int(BUCKETS_PER_ROOT * math.cbrt(characters)) + 1
     trusted = trusted.where("doc_id is not null").select("doc_id").distinct()
     share = min(1.0, documents / max(1, trusted.count()))
     space = 1 << 30
     sample = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(space)) < int(share * space))
     counts = (docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("trusted", F.lit(1))), "doc_id", "left")
-        .select("trusted", F.explode(_buckets(words_of(lower_ascii(F.col("text"))))).alias("bucket"))
+        .select("trusted", F.explode(_buckets(words_of(lower_ascii(F.col("text"))), buckets)).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("target")).collect())
-    raw, target = [1] * BUCKETS, [0] * BUCKETS
-    for bucket, n_raw, n_target in counts:  # at most BUCKETS rows
+    raw, target = [1] * buckets, [0] * buckets
+    for bucket, n_raw, n_target in counts:  # at most one row a bucket
         raw[bucket] += n_raw
         target[bucket] += n_target
     total, trusted_total = sum(raw), sum(target) + PRIOR
@@ -95,7 +99,7 @@ def judge_quality(docs: DataFrame, ratios: list[float]) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: ~is_blank(line))
     words = words_of(text)
-    total = bound(_buckets(words_of(lower_ascii(text))), lambda found: F.aggregate(
+    total = bound(_buckets(words_of(lower_ascii(text)), len(ratios)), lambda found: F.aggregate(
         found, F.lit(0.0), lambda sum_, bucket: sum_ + F.get(weights, bucket)) / F.greatest(F.size(found), F.lit(1)))
     counted = docs.select(
         "doc_id", F.size(words).cast("long").alias("n_words"),
