@@ -11,10 +11,12 @@ threshold. The join never compares documents that have nothing to do with each o
   linked sets share one. Groups in which a set has too few shingles to tell anything don't count
   towards that number. A set that runs out of groups goes on with another split of the domain; of
   two linked sets, either one stops at a split and shares a signature there, or both go on.
-- Sets that share a signature are candidates. First each is compared with the best-connected set of
+- Signatures are matched in ``RANGES`` ranges of their hash, one after the other, so that only a part
+  of them takes disk at a time. Sets that share a signature are candidates. First each is compared with the best-connected set of
   each signature, which links large groups of near copies without forming their pairs. Only what
   is still unconnected is then compared in pairs, inside a join whose condition is a lower bound of
-  the difference, from parity sketches. The shingles themselves decide.
+  the difference, from parity sketches. The shingles themselves decide, and only those of sets that the
+  sketches leave in a pair are ever moved.
 
 Equal sets are one class from the start, so copies are never paired.
 """
@@ -42,6 +44,10 @@ PARTS, TOLERATED = 3, 2
 BAND_RATIO = 1.5
 #: 64-bit words of a parity sketch. Long sets fill it, so sets of ``LONG`` shingles or more have a wide one too.
 SKETCH_WORDS, WIDE_WORDS, LONG = 16, 128, 1000
+#: Ranges of signatures that are matched one after the other; a power of two.
+RANGES = 4
+#: Spark's setting that removes a query's shuffle files at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Buckets of document ids that are broadcast to thin out a scan before its exact join.
 ID_BUCKETS = 1 << 20
 
@@ -163,20 +169,28 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
 
 
 def _profiles(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every row; set_id is null for an empty set."""
+    """(doc_id, n_shingles, set_id, sketch, wide) of every row.
+
+    set_id is null for an empty set, and wide is empty for a short one.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", 2 << 20):
             sets = shingle_sets(batch.column("text"), width)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets.sizes), pa.array(sets.keys(), mask=sets.sizes == 0)],
-                ["doc_id", "n_shingles", "set_id"])
+            long = sets.sizes >= LONG
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(sets.sizes), pa.array(sets.keys(), mask=sets.sizes == 0),
+                _lists(_sketches(sets, SKETCH_WORDS), np.arange(len(sets.sizes) + 1) * SKETCH_WORDS),
+                _lists(_sketches(sets.of_rows(np.flatnonzero(long)), WIDE_WORDS),
+                       np.concatenate(([0], np.cumsum(long))) * WIDE_WORDS),
+            ], ["doc_id", "n_shingles", "set_id", "sketch", "wide"])
 
-    return docs.mapInArrow(run, f"doc_id {_id_type(docs)}, n_shingles long, set_id long")
+    return docs.mapInArrow(
+        run, f"doc_id {_id_type(docs)}, n_shingles long, set_id long, sketch array<long>, wide array<long>")
 
 
-def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(signature, set_id), once for each distinct set of a partition."""
+def _signature_rows(docs: DataFrame, width: int, percent: int, part: int) -> DataFrame:
+    """(signature, set_id) of one range of signatures, once for each distinct set of a partition."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -186,6 +200,8 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
             new = np.array([key not in seen for key in keys.tolist()], bool)
             seen.update(keys[new].tolist())
             found, owner = signatures(sets.of_rows(rows[new]), percent)
+            inside = found % _U(RANGES) == _U(part)
+            found, owner = found[inside], owner[inside]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), pa.array(keys[new][owner])], ["signature", "set_id"])
 
@@ -193,22 +209,16 @@ def _signature_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _elements(docs: DataFrame, width: int) -> DataFrame:
-    """(set_id, size, elements, sketch, wide) of each row with a text; wide is empty for short sets."""
+    """(set_id, size, elements) of each row with a text."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text", 2 << 20):
             sets = shingle_sets(batch.column("text"), width)
             sets = sets.of_rows(np.flatnonzero(sets.sizes))
-            long = sets.sizes >= LONG
-            yield pa.RecordBatch.from_arrays([
-                pa.array(sets.keys()), pa.array(sets.sizes), _lists(*sets),
-                _lists(_sketches(sets, SKETCH_WORDS), np.arange(len(sets.sizes) + 1) * SKETCH_WORDS),
-                _lists(_sketches(sets.of_rows(np.flatnonzero(long)), WIDE_WORDS),
-                       np.concatenate(([0], np.cumsum(long))) * WIDE_WORDS),
-            ], ["set_id", "size", "elements", "sketch", "wide"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(sets.keys()), pa.array(sets.sizes), _lists(*sets)], ["set_id", "size", "elements"])
 
-    return docs.select("text").mapInArrow(
-        run, "set_id long, size long, elements array<long>, sketch array<long>, wide array<long>")
+    return docs.select("text").mapInArrow(run, "set_id long, size long, elements array<long>")
 
 
 def _id_type(docs: DataFrame) -> str:
@@ -216,8 +226,17 @@ def _id_type(docs: DataFrame) -> str:
 
 
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    """The frame, written to the shared folder and read again, which cuts its lineage."""
-    frame.write.parquet(folder)
+    """The frame, written to the shared folder and read again, which cuts its lineage.
+
+    Its shuffle files go as soon as it is written, and not when the driver next collects its garbage.
+    """
+    conf = frame.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
@@ -250,22 +269,34 @@ def _wide_may_link(percent: int) -> Column:
             | (differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
+def _shingles_of(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, folder: str) -> DataFrame:
+    """(set_id, size, elements) of the sets in the pairs, each from the text of one of its documents."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    owners = _stored(  # before the join with the texts, so that its size is known there
+        profiles.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
+        f"{folder}-owners")
+    owned = _thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi")
+    unnamed = docs.where("doc_id is null")  # a null id finds no owner in a join, so such rows all count
+    return _stored(_elements(owned.unionByName(unnamed), width).join(owners, "set_id", "left_semi")
+                   .dropDuplicates(["set_id"]), f"{folder}-shingles")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int,
+            folder: str) -> DataFrame:
     """The pairs (a, b) whose sets are as similar as asked, first by sketch, then by shingle.
 
     What each kind of sketch leaves is stored, so that Spark knows how little it is before it would
-    shuffle the wide sketches or the shingles of all sets. Only those of the pairs left are moved.
+    shuffle the wide sketches of all sets or read any shingles.
     """
-    def kept(pairs: DataFrame, sets: DataFrame, condition: Column, thin: bool = True) -> DataFrame:
-        x, y = (_thinned(sets, "set_id", pairs, side) if thin else sets for side in ("a", "b"))
-        return (pairs.join(x.alias("x"), F.col("a") == F.col("x.set_id"))
-                .join(y.alias("y"), (F.col("b") == F.col("y.set_id")) & condition).select("a", "b"))
+    def kept(pairs: DataFrame, sets: DataFrame, condition: Column) -> DataFrame:
+        return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id"))
+                .join(sets.alias("y"), (F.col("b") == F.col("y.set_id")) & condition).select("a", "b"))
 
-    near = _stored(kept(pairs, sets.select("set_id", "size", "sketch"), _may_link(percent), thin=False), folder)
+    near = _stored(kept(pairs, sets.select("set_id", "size", "sketch"), _may_link(percent)), folder)
     near = _stored(kept(near, sets.select("set_id", "size", "wide"), _wide_may_link(percent)), f"{folder}-wide")
     common = F.size(F.array_intersect("x.elements", "y.elements"))
     alike = common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent
-    return kept(near, sets.select("set_id", "size", "elements"), alike)
+    return kept(near, _shingles_of(near, docs, profiles, width, folder), alike)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -286,20 +317,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     profiles = _stored(_profiles(docs, width), f"{folder}/profiles")
 
     around = Window.partitionBy("signature")
-    shared = _stored(
-        _signature_rows(docs, width, percent)
-        .withColumns({"low": F.min("set_id").over(around), "high": F.max("set_id").over(around),
-                      "members": F.count("*").over(around)})
-        .where("low < high").select("signature", "set_id", "members").distinct(),
-        f"{folder}/shared")
-
-    owners = _stored(  # before the join with the texts, so that its size is known there
+    for part in range(RANGES):
+        _stored(_signature_rows(docs, width, percent, part)
+                .withColumns({"low": F.min("set_id").over(around), "high": F.max("set_id").over(around),
+                              "members": F.count("*").over(around)})
+                .where("low < high").select("signature", "set_id", "members").distinct(),
+                f"{folder}/shared/range={part}")
+    shared = spark.read.schema("signature long, set_id long, members long").parquet(f"{folder}/shared/range=*")
+    sets = _stored(
         profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-        .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).select("doc_id"), f"{folder}/owners")
-    owned = _thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi")
-    sets = _stored(  # a null id finds no owner in a join, so such rows all count
-        _elements(owned.unionByName(docs.where("doc_id is null")), width)
-        .dropDuplicates(["set_id"]), f"{folder}/sets")
+        .select("set_id", F.col("n_shingles").alias("size"), "sketch", "wide").dropDuplicates(["set_id"]),
+        f"{folder}/sets")
 
     weights = shared.groupBy("set_id").agg(F.sum("members").alias("weight"))
     leaders = (shared.join(weights, "set_id").groupBy("signature")
@@ -307,7 +335,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     to_leader = (shared.join(leaders, "signature").where("set_id <> leader")
                  .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b"))
                  .distinct())
-    links = _stored(_linked(to_leader, sets, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
+    links = _stored(_linked(to_leader, sets, docs, profiles, width, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
     joined = connected_components(links)
 
     label = F.coalesce("component", "set_id")
@@ -320,7 +348,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") < F.col("y.set_id"))
         & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = _stored(_linked(pairs, sets, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
+    more = _stored(_linked(pairs, sets, docs, profiles, width, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
     joined = connected_components(links.unionByName(more))
 
     classes = (profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
