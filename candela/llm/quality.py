@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.expressions import WHITE_SPACE, bound, drop_characters, is_blank, lower_ascii, words_of
 
-#: Hash buckets of n-grams, times the cube root of the corpus's characters. So the table grows with the
+#: Hash buckets of n-grams, times the cube root of the corpus's bytes. So the table grows with the
 #: corpus, but stays small enough to send to every task: 3 million numbers for 100 TB.
 BUCKETS_PER_ROOT = 64
 #: n-grams of the raw corpus that count as trusted beforehand: little evidence moves a ratio little.
@@ -45,8 +45,8 @@ def learn_ratios(docs: DataFrame, trusted: DataFrame, documents: int = 20_000) -
     drawn by their hash; all documents count for the raw corpus. The number of buckets grows with the
     text. Without text every ratio is 0.
     """
-    characters = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
-    buckets = int(BUCKETS_PER_ROOT * math.cbrt(characters)) + 1
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = int(BUCKETS_PER_ROOT * math.cbrt(size)) + 1
     trusted = trusted.where("doc_id is not null").select("doc_id").distinct()
     share = min(1.0, documents / max(1, trusted.count()))
     space = 1 << 30
