@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
 from candela.llm.words import NON_SPACE, hash_words, mix, text_slices, window_hashes
-from candela.session import new_work_dir, ship_package
+from candela.session import new_work_dir, ship_package, stored_at
 
 _U = np.uint64
 
@@ -46,8 +46,6 @@ BAND_RATIO = 1.5
 SKETCH_WORDS, WIDE_WORDS, LONG = 16, 128, 1000
 #: Ranges of signatures that are matched one after the other; a power of two.
 RANGES = 4
-#: Spark's setting that removes a query's shuffle files at its end.
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Buckets of document ids that are broadcast to thin out a scan before its exact join.
 ID_BUCKETS = 1 << 20
 
@@ -225,21 +223,6 @@ def _id_type(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def _stored(frame: DataFrame, folder: str) -> DataFrame:
-    """The frame, written to the shared folder and read again, which cuts its lineage.
-
-    Its shuffle files go as soon as it is written, and not when the driver next collects its garbage.
-    """
-    conf = frame.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP, "false")
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        frame.write.parquet(folder)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def _thinned(rows: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
     """``rows`` less most of those whose key isn't wanted, so that a join by key moves fewer of them.
 
@@ -272,12 +255,12 @@ def _wide_may_link(percent: int) -> Column:
 def _shingles_of(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, folder: str) -> DataFrame:
     """(set_id, size, elements) of the sets in the pairs, each from the text of one of its documents."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    owners = _stored(  # before the join with the texts, so that its size is known there
+    owners = stored_at(  # before the join with the texts, so that its size is known there
         profiles.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
         f"{folder}-owners")
     owned = _thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi")
     unnamed = docs.where("doc_id is null")  # a null id finds no owner in a join, so such rows all count
-    return _stored(_elements(owned.unionByName(unnamed), width).join(owners, "set_id", "left_semi")
+    return stored_at(_elements(owned.unionByName(unnamed), width).join(owners, "set_id", "left_semi")
                    .dropDuplicates(["set_id"]), f"{folder}-shingles")
 
 
@@ -292,8 +275,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, profiles: DataFr
         return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.set_id"))
                 .join(sets.alias("y"), (F.col("b") == F.col("y.set_id")) & condition).select("a", "b"))
 
-    near = _stored(kept(pairs, sets.select("set_id", "size", "sketch"), _may_link(percent)), folder)
-    near = _stored(kept(near, sets.select("set_id", "size", "wide"), _wide_may_link(percent)), f"{folder}-wide")
+    near = stored_at(kept(pairs, sets.select("set_id", "size", "sketch"), _may_link(percent)), folder)
+    near = stored_at(kept(near, sets.select("set_id", "size", "wide"), _wide_may_link(percent)), f"{folder}-wide")
     common = F.size(F.array_intersect("x.elements", "y.elements"))
     alike = common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent
     return kept(near, _shingles_of(near, docs, profiles, width, folder), alike)
@@ -314,17 +297,17 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ship_package(spark)
     docs = docs.select("doc_id", "text")
     folder = new_work_dir(spark, "similar-documents")
-    profiles = _stored(_profiles(docs, width), f"{folder}/profiles")
+    profiles = stored_at(_profiles(docs, width), f"{folder}/profiles")
 
     around = Window.partitionBy("signature")
     for part in range(RANGES):
-        _stored(_signature_rows(docs, width, percent, part)
+        stored_at(_signature_rows(docs, width, percent, part)
                 .withColumns({"low": F.min("set_id").over(around), "high": F.max("set_id").over(around),
                               "members": F.count("*").over(around)})
                 .where("low < high").select("signature", "set_id", "members").distinct(),
                 f"{folder}/shared/range={part}")
     shared = spark.read.schema("signature long, set_id long, members long").parquet(f"{folder}/shared/range=*")
-    sets = _stored(
+    sets = stored_at(
         profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
         .select("set_id", F.col("n_shingles").alias("size"), "sketch", "wide").dropDuplicates(["set_id"]),
         f"{folder}/sets")
@@ -335,7 +318,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     to_leader = (shared.join(leaders, "signature").where("set_id <> leader")
                  .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b"))
                  .distinct())
-    links = _stored(_linked(to_leader, sets, docs, profiles, width, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
+    links = stored_at(_linked(to_leader, sets, docs, profiles, width, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
     joined = connected_components(links)
 
     label = F.coalesce("component", "set_id")
@@ -348,7 +331,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") < F.col("y.set_id"))
         & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = _stored(_linked(pairs, sets, docs, profiles, width, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
+    more = stored_at(_linked(pairs, sets, docs, profiles, width, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
     joined = connected_components(links.unionByName(more))
 
     classes = (profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from candela.llm.components import connected_components
 from candela.llm.expressions import is_blank
 from candela.llm.jaccard import similar_documents
-from candela.session import new_work_dir
+from candela.session import stored_copy
 
 EDITS = 2
 #: Lines of fewer characters match only if equal: a few edits would make them another line.
@@ -52,16 +52,13 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def matching_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """(a, b) for different lines within ``edits`` edits, as hashes of their text."""
-    folder = new_work_dir(docs.sparkSession, "matching-lines")
     around = Window.partitionBy("key")
     distinct = _lines(docs).where(F.length("line") >= LEAST_CHARACTERS).groupBy("line").agg(F.lit(1))
-    shared = (distinct.select(F.xxhash64("line").alias("line_id"), F.explode(segment_keys(F.col("line"), edits)))
-              .select("line_id", "col.*")
-              .withColumns({"low": F.min("line_id").over(around), "high": F.max("line_id").over(around),
-                            "owned": F.max("own").over(around)})
-              .where("low < high and owned").select("key", "line_id", "own"))
-    shared.write.parquet(f"{folder}/shared")
-    shared = docs.sparkSession.read.schema(shared.schema).parquet(f"{folder}/shared")
+    shared = stored_copy(distinct.select(F.xxhash64("line").alias("line_id"), F.explode(segment_keys(F.col("line"), edits)))
+                         .select("line_id", "col.*")
+                         .withColumns({"low": F.min("line_id").over(around), "high": F.max("line_id").over(around),
+                                       "owned": F.max("own").over(around)})
+                         .where("low < high and owned").select("key", "line_id", "own"), "line-segments")
 
     bucket = F.pmod("line_id", F.lit(ID_BUCKETS)).cast("int")
     buckets = shared.select(bucket.alias("bucket")).distinct()  # at most ID_BUCKETS integers

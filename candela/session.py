@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
+#: Spark's setting that removes a query's shuffle files at its end.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -80,12 +83,25 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_at(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written to the new folder and read back, which cuts its lineage.
+
+    Its shuffle files go as soon as it is written, and not when the driver next collects its garbage.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def stored_copy(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Like a checkpoint it cuts the lineage, but Spark also knows its size, and so can tell whether a
     join may broadcast it.
     """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored_at(df, new_work_dir(df.sparkSession, label))
