@@ -34,6 +34,7 @@ from candela.plans.targets import DAY_KEYS
 from candela.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, DAY_MS
 from candela.sources.pages import decode_pages, in_page_day
 from candela.sources.sinks import read_days, write_days, write_report
+from candela.sources.stores import DayStore
 
 MAX_ATTEMPTS = 5
 COMPLETE_RATIO = 0.99
@@ -80,8 +81,8 @@ def day_completeness(bars: DataFrame) -> DataFrame:
 
 
 def run_backfill(spark: SparkSession, plan: DataFrame, pages: DataFrame, as_of: dt.datetime,
-                 raw_roots: dict[str, str], report_root: str | None = None) -> BackfillResult:
-    """Fetch the planned days from ``pages`` and write them under ``raw_roots[file_type]``.
+                 raw_roots: dict[str, str | DayStore], report_root: str | None = None) -> BackfillResult:
+    """Fetch the planned days from ``pages`` and write them to ``raw_roots[file_type]``, a folder or a store.
 
     The days that failed, were empty or are incomplete are also written to the tables ``failed``,
     ``empty`` and ``alerts`` of ``report_root``, a new folder for each run, where one is given.
@@ -95,7 +96,11 @@ def run_backfill(spark: SparkSession, plan: DataFrame, pages: DataFrame, as_of:
     # Decoded once and kept in the shared folder: each format's write reads it.
     bars = fetched_bars(responses, as_of_ms).join(plan.select(*DAY_KEYS, "file_type"), DAY_KEYS).checkpoint()
     for fmt, root in raw_roots.items():
-        write_days(bars.where(F.col("file_type") == fmt).select(*CANDLE_COLUMNS), root, fmt)
+        rows = bars.where(F.col("file_type") == fmt).select(*CANDLE_COLUMNS)
+        if isinstance(root, DayStore):
+            root.replace(rows)
+        else:
+            write_days(rows, root, fmt)
     written = bars.where(F.col("file_type").isin(list(raw_roots))).select(*CANDLE_COLUMNS)
     written_days = written.select(*DAY_KEYS).distinct()
     empty = plan.select(*DAY_KEYS).join(failed, DAY_KEYS, "left_anti").join(written_days, DAY_KEYS, "left_anti")

@@ -32,7 +32,7 @@ from candela.sources import files as fl
 from candela.sources import frames as fr
 from candela.sources import pages as pg
 from candela.sources.sinks import read_days, write_report
-from candela.sources.stores import DayStore
+from candela.sources.stores import DayStore, VersionedDayStore
 from candela.sources.tables import Tables
 from candela.sources.watchlist import day_calendar as _day_calendar
 from candela.sources.watchlist import interval_steps, validate_watchlist
@@ -520,11 +520,11 @@ def _fetched(plan: DataFrame, result: bf.BackfillResult, run: int) -> DataFrame:
         F.lit(run).alias("run"), *tg.DAY_KEYS, "reason", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
-def _cycle_tables(t: Tables) -> tuple[DayStore, DayStore]:
+def _cycle_tables(t: Tables) -> tuple[VersionedDayStore, VersionedDayStore]:
     """Raw and feature table in a new folder, over the stored ones, which stay as they are."""
     features = _clean_series(t.feature_rows, FEATURE_TABLE_COLUMNS[1:12] + FEATURE_COLUMNS)
-    return (DayStore(t.spark, new_work_dir(t.spark, "raw-table"), CANDLE_SCHEMA, _clean_series(t.candles)),
-            DayStore(t.spark, new_work_dir(t.spark, "feature-table"), FEATURE_TABLE_SCHEMA, features))
+    return (VersionedDayStore(t.spark, new_work_dir(t.spark, "raw-table"), CANDLE_SCHEMA, _clean_series(t.candles)),
+            VersionedDayStore(t.spark, new_work_dir(t.spark, "feature-table"), FEATURE_TABLE_SCHEMA, features))
 
 
 def job_table_cycle(spark, data_dir):

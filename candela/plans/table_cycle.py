@@ -48,7 +48,7 @@ def run_table_cycle(calendar: DataFrame, raw: DayStore, features: DayStore, page
     fetched = stored_copy(unfinished_days(calendar, raw_before), "unfinished-days")
 
     plan = fetched.withColumn("file_type", F.lit("parquet"))
-    written = run_backfill(spark, plan, pages, as_of, {"parquet": raw.root}, report_root).written
+    written = run_backfill(spark, plan, pages, as_of, {"parquet": raw}, report_root).written
     replaced = stored_copy(written.groupBy(*DAY_KEYS).agg(F.count(F.lit(1)).alias("n_raw")), "replaced-days")
     raw_after = raw_before.join(replaced, DAY_KEYS, "left_anti").unionByName(replaced)
 

@@ -23,6 +23,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _counts(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*PARTITION_KEYS).agg(F.count(F.lit(1)).alias(name))
+
+
 class DayStore:
     """Bars by day, read and replaced a day at a time.
 
@@ -54,6 +58,9 @@ class DayStore:
         between = F.col("day").between(F.lit(first), F.lit(last))
         return self._own().where(between).join(days.where(between), PARTITION_KEYS, "left_semi").select(*self.columns)
 
+    def _own_counts(self, name: str) -> DataFrame:
+        return _counts(self._own(), name)
+
     def written_days(self, days: DataFrame) -> DataFrame:
         """Which of ``days`` the store holds itself."""
         return self.written(days).select(*PARTITION_KEYS).distinct()
@@ -72,16 +79,61 @@ class DayStore:
             self.base.join(other, PARTITION_KEYS, "left_semi").select(*self.columns))
 
     def bar_counts(self, name: str = "n_bars") -> DataFrame:
-        """Bars of every day that has any. Of the store itself only the partition values are read."""
-        def counts(rows):
-            return rows.groupBy(*PARTITION_KEYS).agg(F.count(F.lit(1)).alias(name))
-
-        base = counts(self.base) if self.base is not None else None
+        """Bars of every day that has any. Of the store itself no bars are read."""
+        base = _counts(self.base, name) if self.base is not None else None
         if not self.exists():
             return base if base is not None else self.spark.createDataFrame([], DAYS_SCHEMA).withColumn(name, F.lit(0))
-        own = counts(self._own())
+        own = self._own_counts(name)
         return own if base is None else own.unionByName(base.join(own, PARTITION_KEYS, "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the days that ``rows`` hold, and no others."""
         write_days(rows.select(*self.columns), self.root)
+
+
+class VersionedDayStore(DayStore):
+    """A ``DayStore`` for jobs that replace thousands of days at once.
+
+    A folder and a file for each day take longer to make than the bars of a day take to write. So
+    each ``replace`` writes all its days into the few files of a new version, and then lists them in
+    a small table. A day's rows are those of the last version that lists it; a write that was cut off
+    lists none. Replaced rows stay on disk. Allow one writer per table.
+    """
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.root}/days")
+
+    def _days(self) -> DataFrame:
+        """(symbol, bar_interval, day, version, n_rows) of the last version of each day."""
+        schema = T.StructType([*DAYS_SCHEMA, T.StructField("n_rows", T.LongType()), T.StructField("version", T.LongType())])
+        return (self.spark.read.schema(schema).parquet(f"{self.root}/days").groupBy(*PARTITION_KEYS)
+                .agg(F.max(F.struct("version", "n_rows")).alias("last")).select(*PARTITION_KEYS, "last.*"))
+
+    def _own(self) -> DataFrame:
+        schema = T.StructType([*self.schema, T.StructField("version", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/rows").alias("r")
+        same = [F.col(f"r.{key}").eqNullSafe(F.col(f"d.{key}")) for key in [*PARTITION_KEYS, "version"]]
+        return rows.join(self._days().alias("d"), same, "left_semi").select(*self.columns)
+
+    def _own_counts(self, name: str) -> DataFrame:
+        return self._days().select(*PARTITION_KEYS, F.col("n_rows").alias(name))
+
+    def written_days(self, days: DataFrame) -> DataFrame:
+        return days.select(*PARTITION_KEYS).distinct().join(self._days(), PARTITION_KEYS, "left_semi")
+
+    def replace(self, rows: DataFrame) -> None:
+        version = f"version={self._next_version()}"
+        data = rows.select(*self.columns).repartition(*PARTITION_KEYS)
+        data.sortWithinPartitions(*PARTITION_KEYS, "open_time").write.parquet(f"{self.root}/rows/{version}")
+        written = self.spark.read.schema(self.schema).parquet(f"{self.root}/rows/{version}")
+        _counts(written, "n_rows").write.parquet(f"{self.root}/days/{version}")
+
+    def _next_version(self) -> int:
+        """One more than the last version that was begun."""
+        folder = f"{self.root}/rows"
+        if not path_exists(self.spark, folder):
+            return 1
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        names = [status.getPath().getName() for status in found]
+        return 1 + max((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), default=0)

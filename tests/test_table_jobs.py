@@ -19,8 +19,8 @@ from candela.plans.repair import repair_gaps
 from candela.plans.table_cycle import run_table_cycle
 from candela.schema import CANDLE_COLUMNS, CANDLE_SCHEMA, DAY_MS, FEATURE_TABLE_SCHEMA
 from candela.session import new_work_dir
-from candela.sources.stores import DayStore
-from candela.sources.tables import HISTORY_PAGES_SCHEMA
+from candela.sources.stores import DayStore, VersionedDayStore
+from candela.sources.tables import HISTORY_PAGES_SCHEMA, Tables
 
 START = 1_735_689_600_000  # 2025-01-01
 HOUR = 3_600_000
@@ -137,3 +137,27 @@ def test_stores_read_a_day_from_the_base_until_it_is_written(spark, stored):
     assert before == {1: 24, 2: 20, 5: 12}
     assert {r.day.day: r.n_bars for r in store.bar_counts().collect()} == {1: 24, 2: 1, 5: 12}
     assert store.rows_of(days).where(F.col("close") == 3.0).count() == 1 and store.rows_of(days).count() == 37
+
+
+def test_the_cycle_writes_no_file_for_each_day(spark, tmp_path):
+    rows = candles(spark, [bar(d, h, symbol=f"S{s}") for d in range(5) for h in range(2) for s in range(12)])
+    rows.write.parquet(f"{tmp_path}/candles.parquet")
+    spark.createDataFrame([], FEATURE_TABLE_SCHEMA).write.parquet(f"{tmp_path}/feature_rows.parquet")
+    raw, _ = named._cycle_tables(Tables(spark, str(tmp_path)))
+    raw.replace(clean_series(rows))
+    files = [f for f in raw.rows_of(rows.select(*tg.DAY_KEYS).distinct()).inputFiles() if raw.root.split(":")[-1] in f]
+    assert 0 < len(files) < 60 and raw.rows_of(rows.select(*tg.DAY_KEYS)).count() == 120
+
+
+def test_a_versioned_store_reads_the_last_write_of_each_day(spark, stored):
+    store = VersionedDayStore(spark, new_work_dir(spark, "store"), CANDLE_SCHEMA, clean_series(stored))
+    days = stored.select(*tg.DAY_KEYS).distinct()
+    store.replace(candles(spark, [bar(1, h, 3.0) for h in range(3)] + [bar(2, 0, 3.0)]))
+    store.replace(candles(spark, [bar(1, 0, 4.0)]))
+    store.replace(candles(spark, []))
+    candles(spark, [bar(0, 0, 5.0)]).write.parquet(f"{store.root}/rows/version=4")  # a write that was cut off
+    assert {r.day.day: r.n_bars for r in store.bar_counts().collect()} == {1: 24, 2: 1, 3: 1, 5: 12}
+    assert {(r.day.day, r.close) for r in store.rows_of(days).collect()} == {(1, 1.0), (2, 4.0), (5, 1.0)}
+    assert [r.day.day for r in store.written_days(days).collect()] == [2]
+    store.replace(candles(spark, [bar(4, 0, 6.0)]))
+    assert store.written(days).count() == 2
