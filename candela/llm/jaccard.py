@@ -19,11 +19,14 @@ threshold. The join never compares documents that have nothing to do with each o
   sketches leave in a pair are ever moved.
 
 Equal sets are one class from the start, so copies are never paired.
+
+Sets, signatures and sketches come from vectorised Python or, where asked, from DataFrame operations
+alone (``candela.llm.shingle_columns``). The links are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -33,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.llm.components import connected_components
+from candela.llm.shingle_columns import parity_sketches, shingle_sets_of, signed_sets
 from candela.llm.words import NON_SPACE, hash_words, mix, text_slices, window_hashes
 from candela.session import new_work_dir, ship_package, stored_at
 
@@ -252,19 +256,19 @@ def _wide_may_link(percent: int) -> Column:
             | (differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent)))
 
 
-def _shingles_of(pairs: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, folder: str) -> DataFrame:
-    """(set_id, size, elements) of the sets in the pairs, each from the text of one of its documents."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def _shingles_of(wanted: DataFrame, docs: DataFrame, profiles: DataFrame, elements: Callable[[DataFrame], DataFrame],
+                 folder: str) -> DataFrame:
+    """(set_id, size, elements) of the sets of ``wanted``, each from the text of one of its documents."""
     owners = stored_at(  # before the join with the texts, so that its size is known there
         profiles.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
         f"{folder}-owners")
     owned = _thinned(docs, "doc_id", owners, "doc_id").join(owners, "doc_id", "left_semi")
     unnamed = docs.where("doc_id is null")  # a null id finds no owner in a join, so such rows all count
-    return stored_at(_elements(owned.unionByName(unnamed), width).join(owners, "set_id", "left_semi")
-                   .dropDuplicates(["set_id"]), f"{folder}-shingles")
+    return (elements(owned.unionByName(unnamed)).join(owners.select("set_id"), "set_id")
+            .select("set_id", "size", "elements").dropDuplicates(["set_id"]))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, profiles: DataFrame, width: int, percent: int,
+def _linked(pairs: DataFrame, sets: DataFrame, shingles_of: Callable[[DataFrame, str], DataFrame], percent: int,
             folder: str) -> DataFrame:
     """The pairs (a, b) whose sets are as similar as asked, first by sketch, then by shingle.
 
@@ -279,10 +283,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, profiles: DataFr
     near = stored_at(kept(near, sets.select("set_id", "size", "wide"), _wide_may_link(percent)), f"{folder}-wide")
     common = F.size(F.array_intersect("x.elements", "y.elements"))
     alike = common * 100 >= (F.col("x.size") + F.col("y.size") - common) * percent
-    return kept(near, _shingles_of(near, docs, profiles, width, folder), alike)
+    wanted = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    return kept(near, stored_at(shingles_of(wanted, folder), f"{folder}-shingles"), alike)
 
 
-def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, python: bool = True) -> DataFrame:
     """Groups of documents linked by a shingle similarity of at least ``percent`` per cent.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns for each row doc_id,
@@ -291,25 +296,40 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     text with fewer than ``width`` words is one shingle. A null, empty or blank text has no
     shingles and links with nothing. Repeated rows are returned as often as they come. A null
     doc_id is kept; such a row gets the smallest other id of its group, or null.
-    Shingles and sets are identified by 64-bit hashes.
+    Shingles and sets are identified by 64-bit hashes. Without ``python``, executors start no Python
+    workers; this takes more CPU time.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    if python:
+        ship_package(spark)
     docs = docs.select("doc_id", "text")
     folder = new_work_dir(spark, "similar-documents")
-    profiles = stored_at(_profiles(docs, width), f"{folder}/profiles")
+    stored = stored_at(_profiles(docs, width) if python else signed_sets(docs, width, percent), f"{folder}/profiles")
+    profiles = stored.drop("signatures")
+
+    def signatures_of(part: int) -> DataFrame:
+        if python:
+            return _signature_rows(docs, width, percent, part)
+        rows = stored.where("set_id is not null").select(F.explode("signatures").alias("signature"), "set_id")
+        return rows.where(F.col("signature").bitwiseAND(F.lit(RANGES - 1)) == part).distinct()
+
+    def shingles_of(wanted: DataFrame, folder: str) -> DataFrame:
+        return _shingles_of(wanted, docs, profiles, lambda rows: _elements(rows, width) if python else shingle_sets_of(rows, width),
+                            folder)
 
     around = Window.partitionBy("signature")
     for part in range(RANGES):
-        stored_at(_signature_rows(docs, width, percent, part)
+        stored_at(signatures_of(part)
                 .withColumns({"low": F.min("set_id").over(around), "high": F.max("set_id").over(around),
                               "members": F.count("*").over(around)})
                 .where("low < high").select("signature", "set_id", "members").distinct(),
                 f"{folder}/shared/range={part}")
     shared = spark.read.schema("signature long, set_id long, members long").parquet(f"{folder}/shared/range=*")
+    candidates = shared.select("set_id").distinct()
     sets = stored_at(
-        profiles.join(shared.select("set_id").distinct(), "set_id", "left_semi")
-        .select("set_id", F.col("n_shingles").alias("size"), "sketch", "wide").dropDuplicates(["set_id"]),
+        profiles.join(candidates, "set_id", "left_semi")
+        .select("set_id", F.col("n_shingles").alias("size"), "sketch", "wide").dropDuplicates(["set_id"]) if python
+        else parity_sketches(shingles_of(candidates, f"{folder}/sets"), SKETCH_WORDS, WIDE_WORDS, LONG),
         f"{folder}/sets")
 
     weights = shared.groupBy("set_id").agg(F.sum("members").alias("weight"))
@@ -318,7 +338,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     to_leader = (shared.join(leaders, "signature").where("set_id <> leader")
                  .select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b"))
                  .distinct())
-    links = stored_at(_linked(to_leader, sets, docs, profiles, width, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
+    links = stored_at(_linked(to_leader, sets, shingles_of, percent, f"{folder}/near-leaders"), f"{folder}/leader-links")
     joined = connected_components(links)
 
     label = F.coalesce("component", "set_id")
@@ -331,7 +351,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         apart.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") < F.col("y.set_id"))
         & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = stored_at(_linked(pairs, sets, docs, profiles, width, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
+    more = stored_at(_linked(pairs, sets, shingles_of, percent, f"{folder}/near-pairs"), f"{folder}/pair-links")
     joined = connected_components(links.unionByName(more))
 
     classes = (profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
